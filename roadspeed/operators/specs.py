@@ -11,7 +11,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType, _parse_datatype_string
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 # Declared type names (case-insensitive) and the Spark type each stores as.
 TYPE_NAMES = {
@@ -23,6 +32,13 @@ TYPE_NAMES = {
     "TIMESTAMP": "timestamp_ntz",
 }
 
+SPARK_TYPES = {
+    "bigint": LongType(),
+    "double": DoubleType(),
+    "string": StringType(),
+    "timestamp_ntz": TimestampNTZType(),
+}
+
 NULLABLE, REQUIRED, REPEATED = "NULLABLE", "REQUIRED", "REPEATED"
 MODES = (NULLABLE, REQUIRED, REPEATED)
 
@@ -55,7 +71,7 @@ class FieldSpec:
             raise ValueError(f"unknown field type {self.field_type!r} for {self.name}")
         if self.effective_mode not in MODES:
             raise ValueError(f"unknown mode {self.mode!r} for {self.name}")
-        t = _parse_datatype_string(base)
+        t = SPARK_TYPES[base]
         return ArrayType(t, containsNull=False) if self.effective_mode == REPEATED else t
 
     def struct_field(self) -> StructField:

@@ -110,6 +110,13 @@ STALE = "stale"
 
 def line_status(
     messages: DataFrame, as_of=REPORT_AS_OF, processing_time=None, schema=SEGMENT_SCHEMA
+) -> DataFrame:
+    """Every data line of the messages with its fate; see :func:`status_of_lines`."""
+    return status_of_lines(L.data_lines(messages), as_of, processing_time, schema)
+
+
+def status_of_lines(
+    data_lines: DataFrame, as_of=REPORT_AS_OF, processing_time=None, schema=SEGMENT_SCHEMA
 ) -> DataFrame:
     """Every data line with its fate in ``status``, decided in one pass.
 
@@ -120,7 +127,7 @@ def line_status(
     """
     from roadspeed.functions import is_unused
 
-    lines = parsed(messages)
+    lines = P.parse_lines(data_lines)
     stale = is_unused("speed", "last_update", S.as_of_column(as_of))
     missing = S.null_segment_columns(schema, processing_time or S.now_to_second())
     status = (
@@ -142,17 +149,39 @@ def run_segment_job(
     size: str = W.WINDOW,
     on_invalid: str = "quarantine",
     schema=SEGMENT_SCHEMA,
+) -> None:
+    """Run the batch job over snapshot messages; see :func:`run_job_on_lines`."""
+    run_job_on_lines(L.data_lines(messages), table, rejects, as_of, processing_time, size, on_invalid, schema)
+
+
+def kept_readings(status: DataFrame, size: str = W.WINDOW) -> DataFrame:
+    """The readings the job writes, before projection: one per window, segment and update."""
+    ok = status.where(F.col("status") == OK).drop("status", "reason", "field_count")
+    return W.dedup_segments(W.assign_windows(ok, "publish_ts", size))
+
+
+def run_job_on_lines(
+    data_lines: DataFrame,
+    table: str,
+    rejects: str,
+    as_of=REPORT_AS_OF,
+    processing_time=None,
+    size: str = W.WINDOW,
+    on_invalid: str = "quarantine",
+    schema=SEGMENT_SCHEMA,
 ) -> None:
     """Run the batch job: quarantine rejects, then create-if-missing and append.
 
-    Two passes over the input, both narrow until the dedup: the first writes
-    the reject table, the second the segment rows. REQUIRED columns are checked
-    per reading before the dedup shuffle, so a refused reading goes to the
-    reject table with the parse failures, and the write itself only guards.
-    With ``on_invalid="error"`` a sentinel reading fails the job instead.
+    ``data_lines`` carries ``message_id, publish_ts, line_no, line`` with the
+    headers already dropped. Two passes over the input, both narrow until the
+    dedup: the first writes the reject table, the second the segment rows.
+    REQUIRED columns are checked per reading before the dedup shuffle, so a
+    refused reading goes to the reject table with the parse failures, and the
+    write itself only guards. With ``on_invalid="error"`` a sentinel reading
+    fails the job instead.
     """
     processing_time = processing_time or S.now_to_second()
-    status = line_status(messages, as_of, processing_time, schema)
+    status = status_of_lines(data_lines, as_of, processing_time, schema)
     if on_invalid == "error":
         sentinel = F.col("status").isin(S.UNSET_SEGMENT_ID_REASON, S.UNSET_SPEED_REASON)
         status = status.where(F.when(sentinel, F.raise_error(F.lit("sentinel reading in the feed"))).isNull())
@@ -160,8 +189,7 @@ def run_segment_job(
         raise ValueError("on_invalid must be 'quarantine' or 'error'")
     refused = status.where(~F.col("status").isin(OK, STALE))
     refused.select(*MESSAGE_COLUMNS, "line", F.col("status").alias("reason")).write.mode("append").parquet(rejects)
-    ok = status.where(F.col("status") == OK).drop("status", "reason", "field_count")
-    rows = S.to_segment_table(W.dedup_segments(W.assign_windows(ok, "publish_ts", size)), processing_time)
+    rows = S.to_segment_table(kept_readings(status, size), processing_time)
     append_table(rows, table, schema, on_invalid="error")
 
 
