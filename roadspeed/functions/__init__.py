@@ -14,16 +14,16 @@ from pyspark.sql import functions as F
 BLANKS = "".join(chr(c) for c in range(0x21))
 
 # Format of the feed's update time, exactly one fraction digit.
-UPDATE_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}\.\d)$"
+UPDATE_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}\.\d)\z"
 
 # A signed 32-bit integer: optional sign and ASCII digits, nothing else.
-INT_PATTERN = r"^[+-]?[0-9]+$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
 
 # A decimal real number with optional sign, fraction, exponent and type suffix,
 # or NaN / Infinity with an optional sign, with blanks allowed around it.
 REAL_PATTERN = (
     r"^[\x00-\x20]*([+-]?)(NaN|Infinity|(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)"
-    r"[fFdD]?[\x00-\x20]*$"
+    r"[fFdD]?[\x00-\x20]*\z"
 )
 
 # Congestion classes and their inclusive speed bounds.
@@ -57,7 +57,7 @@ def clean_field(c: Column | str) -> Column:
 
 def split_fields(line: Column | str) -> Column:
     """Split a line at every comma, ignoring quotes, dropping trailing empty pieces."""
-    return F.split(F.regexp_replace(_col(line), ",+$", ""), ",")
+    return F.split(F.regexp_replace(_col(line), r",+\z", ""), ",")
 
 
 def field_count(line: Column | str) -> Column:
@@ -66,7 +66,7 @@ def field_count(line: Column | str) -> Column:
     A line made only of commas keeps no piece; a line without commas is one piece.
     """
     line = _col(line)
-    stripped = F.regexp_replace(line, ",+$", "")
+    stripped = F.regexp_replace(line, r",+\z", "")
     return (
         F.when(stripped == "", F.when(line.contains(","), F.lit(0)).otherwise(F.lit(1)))
         .otherwise(F.size(F.split(stripped, ",")))
@@ -127,8 +127,12 @@ def truncate_to_second(c: Column | str) -> Column:
 
 
 def format_time(c: Column | str) -> Column:
-    """Render a zone-less timestamp as ``yyyy-MM-dd HH:mm:ss`` text, tenths cut."""
-    return F.date_format(_col(c), "yyyy-MM-dd HH:mm:ss")
+    """Render a zone-less timestamp as ``yyyy-MM-dd HH:mm:ss`` text, tenths cut.
+
+    The text comes from the zone-less cast, never from a formatter that would
+    pass through the session zone and move wall times inside a DST gap.
+    """
+    return F.substring(_col(c).cast("string"), 1, 19)
 
 
 def is_unused(speed: Column | str, last_update: Column | str, as_of: Column, max_age: str = "3 days") -> Column:

@@ -52,7 +52,7 @@ MESSAGE_KEY = ["message_id", "publish_ts", "line_no"]
 
 def _pieces(line: Column) -> tuple[Column, Column]:
     """The comma pieces of a line with trailing empty ones dropped, and their count."""
-    stripped = F.regexp_replace(line, ",+$", "")
+    stripped = F.regexp_replace(line, r",+\z", "")
     pieces = F.split(stripped, ",")
     count = (
         F.when(stripped == "", F.when(line.contains(","), F.lit(0)).otherwise(F.lit(1)))

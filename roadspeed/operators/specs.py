@@ -93,13 +93,22 @@ def table_schema(specs: Sequence[FieldSpec]) -> StructType:
     return StructType([s.struct_field() for s in specs])
 
 
+def castable(t: DataType) -> DataType:
+    """The type to cast a value to: arrays are cast with nullable elements.
+
+    Spark refuses a cast that narrows element nullability; the REPEATED
+    declaration still says elements are never NULL.
+    """
+    return ArrayType(t.elementType, containsNull=True) if isinstance(t, ArrayType) else t
+
+
 def project_fields(df: DataFrame, specs: Sequence[FieldSpec]) -> DataFrame:
     """Build each declared column from its value expression, cast to its type."""
     cols = []
     for s in specs:
         value = s.value if s.value is not None else s.name
         expr = F.col(value) if isinstance(value, str) else value
-        cols.append(expr.cast(s.data_type()).alias(s.name))
+        cols.append(expr.cast(castable(s.data_type())).alias(s.name))
     return df.select(*cols)
 
 

@@ -21,7 +21,7 @@ def java_split(text: Column) -> Column:
 
     A text without commas is one value, even when empty.
     """
-    stripped = F.regexp_replace(text, ",+$", "")
+    stripped = F.regexp_replace(text, r",+\z", "")
     return F.when((stripped == "") & text.contains(","), F.array().cast("array<string>")).otherwise(
         F.split(stripped, ",")
     )
@@ -40,7 +40,7 @@ def header_lines(files: DataFrame) -> DataFrame:
     Lines end at LF only; the empty piece after a final LF is not a line. Each
     line is stripped of blanks at both ends, so a CR before the LF goes too.
     """
-    pieces = F.split(F.regexp_replace(F.col("content"), "\n$", ""), "\n")
+    pieces = F.split(F.regexp_replace(F.col("content"), "\n\\z", ""), "\n")
     with_header = files.where(F.col("content") != "").select(
         "path", java_split(strip_blanks(F.get(pieces, 0))).alias("header"), pieces.alias("_pieces")
     )
