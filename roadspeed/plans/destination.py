@@ -166,6 +166,6 @@ def pane_rows(messages: DataFrame, as_of=REPORT_AS_OF, lateness_seconds: int = 3
     return kept.select("window_start", "pane_arrival", *[c for c in S.segment_columns()][:-1])
 
 
-def reference_pane_dedup(spark: SparkSession, tables_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+def pane_dedup(spark: SparkSession, tables_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
     """The segment rows as a pane-by-pane writer would emit them, late copies included."""
     return pane_rows(feed._messages(spark, tables_dir), as_of)
