@@ -41,8 +41,15 @@ FREQUENT_SHARE = 0.01
 GRID_CELLS_PER_DEGREE = 100
 
 
-def _distinct(spark: SparkSession, tables_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
-    return feed.distinct_readings(feed.valid(feed._messages(spark, tables_dir), as_of))
+def _distinct(spark: SparkSession, tables_dir: str, as_of=REPORT_AS_OF, reused: bool = False) -> DataFrame:
+    """The distinct readings of the feed.
+
+    With ``reused`` the rows are checkpointed to the shared folder once, for
+    plans that read them in several branches (self-joins of the sequence
+    helpers, model training and scoring), so the feed is parsed only once.
+    """
+    d = feed.distinct_readings(feed.valid(feed._messages(spark, tables_dir), as_of))
+    return d.checkpoint() if reused else d
 
 
 def hour_of(ts: Column | str) -> Column:
@@ -162,7 +169,7 @@ SEGMENT = ["segment_id"]
 
 def class_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings whose class differs from the segment's previous reading."""
-    d = _distinct(spark, tables_dir).select("segment_id", "last_update", "speed", "traffic")
+    d = _distinct(spark, tables_dir, reused=True).select("segment_id", "last_update", "speed", "traffic")
     p = Q.previous_row(d, SEGMENT, "last_update", ["traffic"])
     changed = F.col("prev_traffic").isNotNull() & (F.col("prev_traffic") != F.col("traffic"))
     return p.where(changed).select(
@@ -172,7 +179,7 @@ def class_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def segment_update_gaps(spark: SparkSession, tables_dir: str, minutes: int = OUTAGE_MINUTES) -> DataFrame:
     """Gaps of more than ``minutes`` between a segment's consecutive readings."""
-    d = _distinct(spark, tables_dir).select("segment_id", "last_update")
+    d = _distinct(spark, tables_dir, reused=True).select("segment_id", "last_update")
     p = Q.previous_row(d, SEGMENT, "last_update", ["last_update"])
     gap = F.expr("timestampdiff(MICROSECOND, prev_last_update, last_update)") / 60_000_000.0
     out = p.where(F.col("prev_last_update").isNotNull()).select(
@@ -186,7 +193,7 @@ def segment_update_gaps(spark: SparkSession, tables_dir: str, minutes: int = OUT
 
 def congestion_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Maximal runs of consecutive heavy readings per segment."""
-    d = _distinct(spark, tables_dir).select("segment_id", "last_update", "speed", "traffic")
+    d = _distinct(spark, tables_dir, reused=True).select("segment_id", "last_update", "speed", "traffic")
     p = Q.previous_row(d, SEGMENT, "last_update", ["traffic"])
     heavy = F.col("traffic") == HEAVY
     starts = heavy & (F.col("prev_traffic").isNull() | (F.col("prev_traffic") != HEAVY))
@@ -236,7 +243,7 @@ def attribute_versions(distinct_readings: DataFrame) -> DataFrame:
 
 def segment_attribute_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Slowly changing history of each segment's descriptive attributes."""
-    return attribute_versions(_distinct(spark, tables_dir))
+    return attribute_versions(_distinct(spark, tables_dir, reused=True))
 
 
 # --- staleness and availability -------------------------------------------------
