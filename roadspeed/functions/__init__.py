@@ -83,17 +83,12 @@ def parse_int(c: Column | str) -> Column:
 def parse_real(c: Column | str, dtype: str = "double") -> Column:
     """Decimal, NaN or Infinity with optional sign and suffix; NULL otherwise.
 
-    The words ``inf`` and ``nan`` that a lenient cast would accept are refused.
+    The pattern admits exactly the accepted forms (so the words ``inf`` and
+    ``nan``, hex floats and inner blanks that a lenient cast would take are
+    refused); the cast of the trimmed text then gives the value.
     """
     c = _col(c)
-    sign = F.regexp_extract(c, REAL_PATTERN, 1)
-    body = F.regexp_extract(c, REAL_PATTERN, 2)
-    value = (
-        F.when(body == "NaN", F.lit(float("nan")))
-        .when(body == "Infinity", F.when(sign == "-", F.lit(float("-inf"))).otherwise(F.lit(float("inf"))))
-        .otherwise(F.concat(sign, body).try_cast(dtype))
-    )
-    return F.when(c.rlike(REAL_PATTERN), value.cast(dtype))
+    return F.when(c.rlike(REAL_PATTERN), strip_blanks(c).try_cast(dtype))
 
 
 def parse_update_time(c: Column | str) -> Column:

@@ -132,6 +132,27 @@ distinct_readings AS (
 
 _PREFIX = "WITH" + _LINES + "," + _FIELDS + "," + _READINGS + "\n"
 
+# Archive lines as data lines: the file stands for the message, its time for the publish time.
+_ARCHIVE_LINES = """
+data_lines AS (
+  SELECT source_file AS message_id, file_ts AS publish_ts, file_ts AS arrival_ts, line_no, line
+  FROM archive_lines WHERE line <> '' AND NOT starts_with(line, '"_comments"')
+)"""
+
+# Landed snapshots as messages: CR and CRLF become LF and every line ends in LF.
+_SNAPSHOT_MESSAGES = r"""
+snapshot_messages AS (
+  SELECT path AS message_id, fetched_ts AS publish_ts, fetched_ts AS arrival_ts,
+    CASE WHEN lf = '' OR ends_with(lf, chr(10)) THEN lf ELSE lf || chr(10) END AS payload
+  FROM (SELECT *, regexp_replace(content, '\r\n|\r', chr(10), 'g') AS lf FROM snapshot_files)
+)"""
+
+ARCHIVE_PREFIX = "WITH" + _ARCHIVE_LINES + "," + _FIELDS + "," + _READINGS + "\n"
+SNAPSHOT_PREFIX = (
+    "WITH" + _SNAPSHOT_MESSAGES + "," + _LINES.replace("FROM feed_messages)", "FROM snapshot_messages)")
+    + "," + _FIELDS + "," + _READINGS + "\n"
+)
+
 _READING_COLS = (
     "message_id, publish_ts, line_no, comments, direction, from_street, last_update, length, "
     "start_latitude, end_latitude, end_longitude, street_heading, to_street, speed, segment_id, "
@@ -281,3 +302,138 @@ SNAPSHOT_FETCH_HEALTH_SQL = (
     "count(*) FILTER (WHERE content <> '' AND NOT ends_with(content, chr(10))) AS cut "
     "FROM snapshot_files GROUP BY ALL"
 )
+
+
+SNAPSHOT_ROWS_SQL = SNAPSHOT_PREFIX + f"SELECT {_TABLE_COLS} FROM deduped"
+ARCHIVE_ROWS_SQL = ARCHIVE_PREFIX + f"SELECT {_TABLE_COLS} FROM deduped"
+ARCHIVE_COMMENT_LINES_SQL = ARCHIVE_PREFIX + "SELECT CAST(segment_id AS VARCHAR) || ': ' || comments AS value FROM deduped"
+SNAPSHOT_MESSAGES_SQL = (
+    "WITH" + _SNAPSHOT_MESSAGES + " SELECT message_id AS path, publish_ts, payload FROM snapshot_messages"
+)
+DAY_PARTITIONED_ROWS_SQL = _PREFIX + f"SELECT {_TABLE_COLS}, CAST(last_update AS DATE) AS day FROM deduped"
+NOTE_ROWS_SQL = _PREFIX + (
+    "SELECT CAST(segment_id AS BIGINT) AS segmentId, NULLIF(comments, '') AS note, "
+    "list_filter(string_split(comments, ' '), lambda t: t <> '') AS tags, "
+    "CAST(window_start AT TIME ZONE 'UTC' AS TIMESTAMP) AS windowStart FROM deduped"
+)
+CLEANED_FIELDS_SQL = (
+    "WITH" + _LINES + "," + _FIELDS
+    + " SELECT message_id, publish_ts, line_no, CAST(field_count AS INTEGER) AS field_count, "
+    "f[1:least(field_count, 14)] AS fields FROM counted"
+)
+PANE_ROWS_SQL = _PREFIX + (
+    "SELECT window_start, pane_arrival, " + _TABLE_COLS + " FROM ("
+    "SELECT *, CASE WHEN arrival_ts < window_end THEN NULL ELSE arrival_ts END AS pane_arrival FROM windowed "
+    "WHERE arrival_ts < window_end + INTERVAL 5 MINUTE) "
+    "QUALIFY row_number() OVER (PARTITION BY window_start, pane_arrival, segment_id, last_update "
+    "ORDER BY arrival_ts, message_id, line_no) = 1"
+)
+MESSAGE_HEALTH_SQL = _PREFIX.replace(
+    "FROM feed_messages)", "FROM counted_copies)"
+).replace("WITH", """WITH counted_copies AS (
+  SELECT * FROM feed_messages
+  QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY arrival_ts, encode(payload)) = 1
+),""", 1) + """
+, all_lines AS (
+  SELECT message_id, count(*) AS n FROM (
+    SELECT message_id, unnest(regexp_split_to_array(payload, '\r\n|\r|\n')) AS line FROM counted_copies
+  ) WHERE line <> '' GROUP BY message_id
+),
+stats AS (
+  SELECT message_id, count(*) AS data_lines,
+    count(*) FILTER (WHERE reason IS NULL) AS parsed,
+    count(*) FILTER (WHERE reason = 'too_few_fields') AS too_few_fields,
+    count(*) FILTER (WHERE reason = 'bad_timestamp') AS bad_timestamp,
+    count(*) FILTER (WHERE reason = 'bad_number') AS bad_number,
+    count(*) FILTER (WHERE reason IS NULL AND speed = -1 AND last_update < """ + AS_OF + """ - INTERVAL 3 DAY) AS stale,
+    count(*) FILTER (WHERE reason IS NULL AND NOT (speed = -1 AND last_update < """ + AS_OF + """ - INTERVAL 3 DAY)
+                     AND (segment_id = 0 OR speed = -2)) AS unset
+  FROM parsed GROUP BY message_id
+),
+copies AS (SELECT message_id, count(*) AS copies FROM feed_messages GROUP BY message_id)
+SELECT c.message_id, c.publish_ts, k.copies, coalesce(a.n, 0) AS lines, coalesce(s.data_lines, 0) AS data_lines,
+  coalesce(s.parsed, 0) AS parsed, coalesce(s.too_few_fields, 0) AS too_few_fields,
+  coalesce(s.bad_timestamp, 0) AS bad_timestamp, coalesce(s.bad_number, 0) AS bad_number,
+  coalesce(s.stale, 0) AS stale, coalesce(s.unset, 0) AS unset
+FROM counted_copies c JOIN copies k USING (message_id)
+LEFT JOIN all_lines a USING (message_id) LEFT JOIN stats s USING (message_id)
+"""
+DELIVERY_DELAY_DAILY_SQL = (
+    "SELECT CAST(to_timestamp(epoch_us(publish_ts) // 1000000) AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS messages, "
+    "quantile_disc(delay_seconds, 0.5) AS p50_delay, quantile_disc(delay_seconds, 0.95) AS p95_delay, "
+    "max(delay_seconds) AS max_delay, count(*) FILTER (WHERE class = 'late') AS late, "
+    "count(*) FILTER (WHERE class = 'dropped') AS dropped FROM (" + MESSAGE_LATENESS_SQL + ") GROUP BY ALL"
+)
+DAILY_AVAILABILITY_SQL = _PREFIX + (
+    ", polls AS (SELECT CAST(to_timestamp(epoch_us(publish_ts) // 1000000) AT TIME ZONE 'UTC' AS DATE) AS day, "
+    "count(DISTINCT message_id) AS polls FROM feed_messages GROUP BY ALL), "
+    "reported AS (SELECT segment_id, CAST(to_timestamp(epoch_us(publish_ts) // 1000000) AT TIME ZONE 'UTC' AS DATE) AS day, "
+    "count(DISTINCT message_id) AS reported FROM valid GROUP BY ALL) "
+    "SELECT segment_id, day, polls, reported, reported / polls AS availability FROM reported JOIN polls USING (day)"
+)
+ATTRIBUTE_HISTORY_SQL = _PREFIX + (
+    ", marked AS (SELECT *, CASE WHEN lag(last_update) OVER w IS NULL OR NOT ("
+    "direction IS NOT DISTINCT FROM lag(direction) OVER w AND from_street IS NOT DISTINCT FROM lag(from_street) OVER w "
+    "AND to_street IS NOT DISTINCT FROM lag(to_street) OVER w AND street IS NOT DISTINCT FROM lag(street) OVER w "
+    "AND street_heading IS NOT DISTINCT FROM lag(street_heading) OVER w "
+    "AND start_latitude IS NOT DISTINCT FROM lag(start_latitude) OVER w "
+    "AND end_latitude IS NOT DISTINCT FROM lag(end_latitude) OVER w "
+    "AND end_longitude IS NOT DISTINCT FROM lag(end_longitude) OVER w "
+    "AND start_longitude IS NOT DISTINCT FROM lag(start_longitude) OVER w) THEN 1 ELSE 0 END AS starts "
+    "FROM distinct_readings WINDOW w AS (PARTITION BY segment_id ORDER BY last_update)), "
+    "grouped AS (SELECT *, sum(starts) OVER (PARTITION BY segment_id ORDER BY last_update ROWS UNBOUNDED PRECEDING) AS v "
+    "FROM marked), "
+    "versions AS (SELECT segment_id, v, min(last_update) AS valid_from, count(*) AS readings, "
+    "arg_min(direction, last_update) AS direction, arg_min(from_street, last_update) AS from_street, "
+    "arg_min(to_street, last_update) AS to_street, arg_min(street, last_update) AS street, "
+    "arg_min(street_heading, last_update) AS street_heading, arg_min(start_latitude, last_update) AS start_latitude, "
+    "arg_min(end_latitude, last_update) AS end_latitude, arg_min(end_longitude, last_update) AS end_longitude, "
+    "arg_min(start_longitude, last_update) AS start_longitude FROM grouped GROUP BY segment_id, v) "
+    "SELECT segment_id, valid_from, lead(valid_from) OVER (PARTITION BY segment_id ORDER BY valid_from) AS valid_to, "
+    "direction, from_street, to_street, street, street_heading, start_latitude, end_latitude, end_longitude, "
+    "start_longitude, readings FROM versions"
+)
+LATEST_STATUS_SQL = _PREFIX + (
+    ", state AS (SELECT * FROM written_segments QUALIFY row_number() OVER (PARTITION BY segmentId "
+    "ORDER BY lastUpdate DESC, processingTime DESC, speed, street) = 1), "
+    "cand AS (SELECT " + _TABLE_COLS + " FROM distinct_readings QUALIFY row_number() OVER "
+    "(PARTITION BY segment_id ORDER BY last_update DESC, publish_ts DESC, message_id, line_no) = 1) "
+    "SELECT CASE WHEN take THEN c_segmentId ELSE segmentId END AS segmentId, "
+    + ", ".join(
+        f"CASE WHEN take THEN c_{c} ELSE {c} END AS {c}"
+        for c in ["direction", "fromStreet", "lastUpdate", "startLatitude", "endLatitude", "endLongitude",
+                  "streetHeading", "toStreet", "speed", "traffic", "comments", "startLongitude", "street"]
+    )
+    + ", CASE WHEN take THEN 'feed' ELSE 'table' END AS source FROM ("
+    "SELECT s.*, c.segmentId AS c_segmentId, "
+    + ", ".join(
+        f"c.{c} AS c_{c}"
+        for c in ["direction", "fromStreet", "lastUpdate", "startLatitude", "endLatitude", "endLongitude",
+                  "streetHeading", "toStreet", "speed", "traffic", "comments", "startLongitude", "street"]
+    )
+    + ", (s.segmentId IS NULL OR (c.segmentId IS NOT NULL AND c.lastUpdate > s.lastUpdate)) AS take "
+    "FROM state s FULL OUTER JOIN cand c ON s.segmentId = c.segmentId)"
+)
+MERGED_TABLE_SQL = _PREFIX + (
+    ", cand AS (SELECT " + _TABLE_COLS + " FROM distinct_readings QUALIFY row_number() OVER "
+    "(PARTITION BY segment_id, date_trunc('second', last_update) ORDER BY last_update, publish_ts, message_id, line_no) = 1) "
+    "SELECT segmentId, direction, fromStreet, lastUpdate, startLatitude, endLatitude, endLongitude, streetHeading, "
+    "toStreet, speed, traffic, comments, startLongitude, street FROM written_segments UNION ALL "
+    "SELECT * FROM cand c WHERE NOT EXISTS (SELECT 1 FROM written_segments w "
+    "WHERE w.segmentId = c.segmentId AND w.lastUpdate = c.lastUpdate)"
+)
+APPENDED_TABLE_SQL = _PREFIX + (
+    "SELECT segmentId, direction, fromStreet, lastUpdate, startLatitude, endLatitude, endLongitude, streetHeading, "
+    "toStreet, speed, traffic, comments, startLongitude, street FROM written_segments UNION ALL "
+    f"SELECT {_TABLE_COLS} FROM deduped"
+)
+FEED_ARCHIVE_RECONCILE_SQL = (
+    "SELECT CAST(last_update AS DATE) AS day, "
+    "count(*) FILTER (WHERE f AND a) AS in_both, count(*) FILTER (WHERE f AND NOT a) AS feed_only, "
+    "count(*) FILTER (WHERE a AND NOT f) AS archive_only FROM ("
+    "SELECT coalesce(x.segment_id, y.segment_id) AS segment_id, coalesce(x.last_update, y.last_update) AS last_update, "
+    "x.segment_id IS NOT NULL AS f, y.segment_id IS NOT NULL AS a FROM ("
+    + _PREFIX + "SELECT DISTINCT segment_id, last_update FROM distinct_readings) x FULL OUTER JOIN ("
+    + ARCHIVE_PREFIX + "SELECT DISTINCT segment_id, last_update FROM deduped) y "
+    "ON x.segment_id = y.segment_id AND x.last_update = y.last_update) GROUP BY ALL"
+)
