@@ -99,16 +99,12 @@ def parse_update_time(c: Column | str) -> Column:
     """
     c = _col(c)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, UPDATE_TIME_PATTERN, i)
+    def part(pos: int, length: int, dtype: str = "int") -> Column:
+        # The pattern fixes every part's position, so plain substrings suffice.
+        return F.substring(c, pos, length).cast(dtype)
 
     ts = F.try_make_timestamp_ntz(
-        part(1).cast("int"),
-        part(2).cast("int"),
-        part(3).cast("int"),
-        part(4).cast("int"),
-        part(5).cast("int"),
-        part(6).cast("decimal(8,6)"),
+        part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 4, "decimal(8,6)")
     )
     return F.when(c.rlike(UPDATE_TIME_PATTERN), ts)
 
