@@ -55,25 +55,6 @@ def clean_field(c: Column | str) -> Column:
     return F.replace(strip_blanks(c), F.lit('"'), F.lit(""))
 
 
-def split_fields(line: Column | str) -> Column:
-    """Split a line at every comma, ignoring quotes, dropping trailing empty pieces."""
-    return F.split(F.regexp_replace(_col(line), r",+\z", ""), ",")
-
-
-def field_count(line: Column | str) -> Column:
-    """Number of pieces :func:`split_fields` keeps.
-
-    A line made only of commas keeps no piece; a line without commas is one piece.
-    """
-    line = _col(line)
-    stripped = F.regexp_replace(line, r",+\z", "")
-    return (
-        F.when(stripped == "", F.when(line.contains(","), F.lit(0)).otherwise(F.lit(1)))
-        .otherwise(F.size(F.split(stripped, ",")))
-        .cast("int")
-    )
-
-
 def parse_int(c: Column | str) -> Column:
     """Strict 32-bit integer: optional sign and digits, no blanks; NULL otherwise."""
     c = _col(c)

@@ -348,16 +348,25 @@ def message_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def delivery_delay_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per UTC publish day: messages, nearest-rank p50/p95 and max delay, late and dropped counts."""
+    """Per UTC publish day: messages, nearest-rank p50/p95 and max delay, late and dropped counts.
+
+    The percentiles are exact, found by ``nearest_rank`` without gathering a
+    day's delays in one task.
+    """
+    from roadspeed.operators.quantiles import nearest_rank
+
     m = message_lateness_rows(read_table(spark, tables_dir, "feed_messages").drop("payload"))
-    return m.groupBy(utc_date("publish_ts").alias("day")).agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY delay_seconds)").alias("p50_delay"),
-        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY delay_seconds)").alias("p95_delay"),
+    m = m.withColumn("day", utc_date("publish_ts"))
+    ranks = nearest_rank(m, ["day"], "delay_seconds", [0.5, 0.95])
+    rest = m.groupBy("day").agg(
         F.max("delay_seconds").alias("max_delay"),
         F.count_if(F.col("class") == "late").alias("late"),
         F.count_if(F.col("class") == "dropped").alias("dropped"),
     )
+    return ranks.join(rest, "day").select(
+        "day", F.col("n").alias("messages"), F.col("q0").alias("p50_delay"), F.col("q1").alias("p95_delay"),
+        "max_delay", "late", "dropped",
+    )
 
 
 def duplicate_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -68,3 +68,20 @@ def test_snapshot_messages_keep_the_text(spark, data_root):
         assert "\r" not in p
         assert p == "" or p.endswith("\n")
         assert p.replace("\n", "") == files[r["path"]].replace("\r", "").replace("\n", "")
+
+
+def test_nearest_rank_is_exact_with_ties_and_tiny_groups(spark):
+    import random
+
+    from roadspeed.operators.quantiles import nearest_rank
+
+    rng = random.Random(5)
+    rows = [("a", float(rng.randint(0, 50))) for _ in range(5000)]
+    rows += [("b", rng.random()) for _ in range(3000)] + [("c", 7.0)] + [("d", 1.0), ("d", 2.0)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    got = {r["k"]: (r["n"], r["q0"], r["q1"]) for r in nearest_rank(df, ["k"], "v", [0.5, 0.95]).collect()}
+    for k in "abcd":
+        vals = sorted(v for kk, v in rows if kk == k)
+        n = len(vals)
+        exact = [vals[math.ceil(q * n) - 1] for q in (0.5, 0.95)]
+        assert got[k] == (n, exact[0], exact[1])
