@@ -74,13 +74,6 @@ def valid(messages: DataFrame, as_of=REPORT_AS_OF, on_invalid: str = "quarantine
     return S.check_sentinels(current(messages, as_of), on_invalid)[0]
 
 
-def rejected_lines(messages: DataFrame, as_of=REPORT_AS_OF) -> DataFrame:
-    """Every line the job sets aside: parse failures and sentinel readings."""
-    parse_rejects = P.rejects(parsed(messages)).select(*REJECT_OUTPUT)
-    sentinel_rejects = S.check_sentinels(current(messages, as_of))[1].select(*REJECT_OUTPUT)
-    return parse_rejects.unionByName(sentinel_rejects)
-
-
 def windowed(messages: DataFrame, as_of=REPORT_AS_OF, size: str = W.WINDOW) -> DataFrame:
     return W.assign_windows(valid(messages, as_of), "publish_ts", size)
 
