@@ -149,6 +149,11 @@ def null_segment_columns(schema, processing_time: str | Column | None = None) ->
     return F.array_compact(F.array(*flags))
 
 
+def with_processing_time(df: DataFrame, now: str | Column | None = None) -> DataFrame:
+    """Add ``processingTime``: the write time to the second, one value for the whole job."""
+    return df.withColumn("processingTime", as_timestamp_ntz(now or now_to_second()))
+
+
 def to_segment_table(readings: DataFrame, processing_time: str | Column | None = None) -> DataFrame:
     """Project readings onto the segment table's fifteen columns."""
     return readings.select(*segment_columns(processing_time))

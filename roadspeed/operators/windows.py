@@ -55,3 +55,21 @@ def group_segments(windowed: DataFrame) -> DataFrame:
     return windowed.groupBy("window_start", "window_end", "segment_id").agg(
         F.count(F.lit(1)).alias("n_readings"), F.collect_list(reading).alias("readings")
     )
+
+
+def allow_lateness(df: DataFrame, delay: str = LATENESS, time_col: str = "publish_ts") -> DataFrame:
+    """Accept rows until the watermark (latest event time seen, minus ``delay``) passes their window."""
+    return df.withWatermark(time_col, delay)
+
+
+def with_panes(windowed: DataFrame, lateness_seconds: int = 300, arrival: str = "arrival_ts") -> DataFrame:
+    """Assign each windowed row its pane, using its arrival time in place of a watermark.
+
+    Rows arriving before the window ends share the on-time pane
+    (``pane_arrival`` NULL); rows arriving later but within the lateness each
+    form the pane of their arrival time; later rows are dropped.
+    """
+    t = F.unix_micros(arrival)
+    end = F.unix_micros("window_end")
+    kept = windowed.where(t < end + lateness_seconds * 1_000_000)
+    return kept.withColumn("pane_arrival", F.when(t >= end, F.col(arrival)))

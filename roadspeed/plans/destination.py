@@ -153,11 +153,7 @@ def pane_rows(messages: DataFrame, as_of=REPORT_AS_OF, lateness_seconds: int = 3
     its own; readings arriving after the lateness are dropped.
     """
     w = W.assign_windows(feed.valid(messages, as_of), "publish_ts")
-    arrival = F.unix_micros("arrival_ts")
-    end = F.unix_micros("window_end")
-    on_time = arrival < end
-    late = arrival < end + lateness_seconds * 1_000_000
-    paned = w.where(late).withColumn("pane_arrival", F.when(~on_time, F.col("arrival_ts")))
+    paned = W.with_panes(w, lateness_seconds)
     kept = W.distinct_by(
         paned,
         ["window_start", "pane_arrival", *W.READING_KEY],

@@ -52,7 +52,7 @@ def accepted_readings(
     messages: DataFrame, as_of=REPORT_AS_OF, size: str = W.WINDOW, lateness: str = W.LATENESS, processing_time=None
 ) -> DataFrame:
     """Valid current readings with their publish window, under the lateness watermark."""
-    watermarked = _arrival(messages).withWatermark("publish_ts", lateness)
+    watermarked = W.allow_lateness(_arrival(messages), lateness)
     ok = line_fates(watermarked, as_of, processing_time).where(F.col("status") == feed.OK)
     return ok.withColumn("window", F.window("publish_ts", size))
 
