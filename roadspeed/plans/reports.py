@@ -37,6 +37,9 @@ ANOMALY_MIN_READINGS = 10
 # Share of all parsed lines from which a segment counts as a heavy hitter.
 FREQUENT_SHARE = 0.01
 
+# Reasons a line is rejected: parse failures, then sentinel readings.
+REJECT_REASONS = [P.TOO_FEW_FIELDS, P.BAD_TIMESTAMP, P.BAD_NUMBER, S.UNSET_SEGMENT_ID_REASON, S.UNSET_SPEED_REASON]
+
 # Grid cells of this many degrees for the congestion map.
 GRID_CELLS_PER_DEGREE = 100
 
@@ -422,7 +425,7 @@ def message_health(spark: SparkSession, tables_dir: str, as_of=REPORT_AS_OF) ->
 def reject_reason_daily(spark: SparkSession, tables_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
     """Rejected lines (parse failures and sentinel readings) per UTC publish day and reason."""
     status = feed.line_status(feed._messages(spark, tables_dir), as_of)
-    rejected = status.where(~F.col("status").isin(feed.OK, feed.STALE))
+    rejected = status.where(F.col("status").isin(*REJECT_REASONS))
     return rejected.groupBy(utc_date("publish_ts").alias("day"), F.col("status").alias("reason")).agg(
         F.count(F.lit(1)).alias("rejects")
     )
