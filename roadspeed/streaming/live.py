@@ -206,12 +206,12 @@ def start_segment_status(
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Keep a current-status table per segment, upserted as accepted readings arrive.
+    """Keep a current-status changelog per segment, upserted as accepted readings arrive.
 
-    The status table holds one row per segment, so each micro-batch merges its
-    candidates with the previous version and writes the next version under
-    the batch id; the latest version is the table. A replayed batch rewrites
-    the same version.
+    Each micro-batch appends, under its batch id, the best candidate of every
+    segment it touched; :func:`current_status` reads the latest row per segment
+    from the changelog. A batch costs only its own rows, never a rewrite of
+    the table, and a replayed batch rewrites its own folder.
     """
     messages = read_messages(spark, topic, max_files_per_trigger)
     kept = first_arrivals(accepted_readings(messages, as_of))
@@ -221,10 +221,7 @@ def start_segment_status(
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark_ = batch.sparkSession
-        previous = latest_version(spark_, status, before=batch_id)
-        merged = batch if previous is None else batch.unionByName(previous)
-        best_status(merged).write.mode("overwrite").parquet(_batch_dir(status, batch_id))
+        best_status(batch).write.mode("overwrite").parquet(_batch_dir(status, batch_id))
 
     with current_watermark_for_late_rows(spark):
         return (
@@ -236,6 +233,11 @@ def start_segment_status(
         )
 
 
+def current_status(spark: SparkSession, status: str) -> DataFrame:
+    """The status table: per segment, the best row of the whole changelog."""
+    return best_status(spark.read.parquet(status).drop("batch")).select(*STATUS_COLUMNS)
+
+
 def latest_version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
     """The newest version written under ``path`` by a batch before ``before`` (any batch if None).
 
@@ -254,6 +256,20 @@ def latest_version(spark: SparkSession, path: str, before: int | None = None) ->
     return versions.where(F.col("batch") == top).drop("batch")
 
 
+def previous_version(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """The value written by the micro-batch before ``batch_id``, or None for the first batch.
+
+    Micro-batch ids are consecutive, so the previous batch's folder is read
+    directly; only when it is missing are the earlier folders listed.
+    """
+    if batch_id == 0:
+        return None
+    try:
+        return spark.read.parquet(_batch_dir(path, batch_id - 1))
+    except AnalysisException:
+        return latest_version(spark, path, before=batch_id)
+
+
 def late_messages(batch: DataFrame, previous_max: Column, lateness_seconds: int = 300, size_seconds: int = 60) -> DataFrame:
     """Rows of one micro-batch whose window ended at or before the watermark."""
     watermark = F.timestamp_micros(F.unix_micros(previous_max) - lateness_seconds * 1_000_000)
@@ -282,7 +298,7 @@ def start_late_message_log(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
-        prev = latest_version(spark_, marks, before=batch_id)
+        prev = previous_version(spark_, marks, batch_id)
         prev_max = None if prev is None else prev.first()["max_publish"]
         mark = F.lit(prev_max).cast("timestamp") if prev_max is not None else F.lit(None).cast("timestamp")
         late_messages(batch, mark).write.mode("overwrite").parquet(_batch_dir(log, batch_id))
