@@ -244,9 +244,50 @@ def attribute_versions(distinct_readings: DataFrame) -> DataFrame:
     return versions.select("segment_id", "valid_from", F.col("next_valid_from").alias("valid_to"), *ATTRIBUTES, "readings")
 
 
+HISTORY_COLUMNS = ["segment_id", "valid_from", "valid_to", *ATTRIBUTES, "readings"]
+
+
+def merge_history(history: DataFrame, versions: DataFrame) -> DataFrame:
+    """Merge versions of later readings into a history table, closing its open versions.
+
+    When a segment's first new version carries the same attributes as its open
+    version, the open version simply grows; otherwise the open version is
+    closed at the new version's start. Closed versions are never touched.
+    Both sides are keyed by segment, so each join is one-to-one.
+    """
+    closed = history.where(F.col("valid_to").isNotNull())
+    open_ = history.where(F.col("valid_to").isNull())
+    first = W.distinct_by(versions, ["segment_id"], ["valid_from"])
+    o = open_.select(*[F.col(c).alias("o_" + c) for c in HISTORY_COLUMNS])
+    f = first.select(*[F.col(c).alias("f_" + c) for c in HISTORY_COLUMNS])
+    j = o.join(f, F.col("o_segment_id") == F.col("f_segment_id"), "left")
+    same = F.col("f_segment_id").isNotNull()
+    for a in ATTRIBUTES:
+        same = same & F.col("o_" + a).eqNullSafe(F.col("f_" + a))
+    updated = j.select(
+        F.col("o_segment_id").alias("segment_id"),
+        F.col("o_valid_from").alias("valid_from"),
+        F.when(same, F.col("f_valid_to")).otherwise(F.col("f_valid_from")).alias("valid_to"),
+        *[F.col("o_" + a).alias(a) for a in ATTRIBUTES],
+        (F.col("o_readings") + F.when(same, F.col("f_readings")).otherwise(F.lit(0))).alias("readings"),
+        same.alias("_absorbed"),
+    )
+    absorbed = updated.where(F.col("_absorbed")).select("segment_id", F.col("valid_from").alias("_from"))
+    rest = versions.join(
+        first.join(absorbed, "segment_id").select("segment_id", "valid_from"), ["segment_id", "valid_from"], "left_anti"
+    )
+    return closed.unionByName(updated.drop("_absorbed")).unionByName(rest.select(*HISTORY_COLUMNS))
+
+
 def segment_attribute_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Slowly changing history of each segment's descriptive attributes."""
-    return attribute_versions(_distinct(spark, tables_dir, reused=True))
+    """Slowly changing history of each segment's descriptive attributes, merged into a history table."""
+    from roadspeed.session import run_dir
+
+    versions = attribute_versions(_distinct(spark, tables_dir, reused=True))
+    out = run_dir(spark, "attribute_history")
+    empty = spark.createDataFrame([], versions.schema)
+    merge_history(empty, versions).write.parquet(f"{out}/history")
+    return spark.read.parquet(f"{out}/history")
 
 
 # --- staleness and availability -------------------------------------------------

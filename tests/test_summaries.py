@@ -85,3 +85,16 @@ def test_nearest_rank_is_exact_with_ties_and_tiny_groups(spark):
         n = len(vals)
         exact = [vals[math.ceil(q * n) - 1] for q in (0.5, 0.95)]
         assert got[k] == (n, exact[0], exact[1])
+
+
+def test_history_merge_equals_one_pass(spark, small):
+    from tests.compare import normalized
+
+    d = _distinct(spark, small)
+    times = sorted(r["last_update"] for r in d.select("last_update").collect())
+    cut = times[len(times) // 2]
+    first = reports.attribute_versions(d.where(F.col("last_update") < cut))
+    later = reports.attribute_versions(d.where(F.col("last_update") >= cut))
+    merged = reports.merge_history(first, later).select(*reports.HISTORY_COLUMNS)
+    whole = reports.attribute_versions(d).select(*reports.HISTORY_COLUMNS)
+    assert normalized(merged.collect()) == normalized(whole.collect())
