@@ -14,6 +14,9 @@ from roadspeed.sources.messages import read_lines, read_snapshots, snapshots_to_
 from tests.helpers import HEADER, line
 
 
+# Snapshot, archive and CSV files written here are made up for the test.
+
+
 def write(path, text):
     with open(path, "w", newline="") as f:
         f.write(text)

@@ -4,6 +4,9 @@ from roadspeed.plans.exports import missing_required, typed_readings
 from roadspeed.sources.header_csv import label_records
 
 
+# File contents in these tests are made up for the test.
+
+
 def files(spark, contents):
     return spark.createDataFrame([(f"/f{i}.csv", c) for i, c in enumerate(contents)], "path string, content string")
 
