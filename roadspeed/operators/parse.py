@@ -47,7 +47,6 @@ BAD_NUMBER = "bad_number"
 # Column order of a parsed reading, after the message columns.
 READING_COLUMNS = FIELDS
 
-MESSAGE_KEY = ["message_id", "publish_ts", "line_no"]
 
 
 def _pieces(line: Column) -> tuple[Column, Column]:
@@ -68,10 +67,6 @@ def with_pieces(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_pieces", pieces).withColumn("field_count", count)
 
 
-def _cleaned(name: str) -> Column:
-    return clean_field(F.get(F.col("_pieces"), POS[name]))
-
-
 def clean_fields(lines: DataFrame) -> DataFrame:
     """Each line's first fourteen fields, cleaned, with the number of fields found."""
     df = with_pieces(lines)

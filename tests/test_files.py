@@ -68,3 +68,22 @@ def test_day_folders_are_added_to(spark, scratch):
     back = spark.read.parquet(f"{scratch}/t")
     assert back.count() == 3
     assert sorted(d for d in os.listdir(f"{scratch}/t") if d.startswith("day=")) == ["day=2026-03-01", "day=2026-03-02"]
+
+
+def test_published_messages_feed_the_live_job(spark, scratch):
+    from roadspeed.sources.messages import publish_messages, read_messages
+    from roadspeed.streaming import live
+
+    msgs = snapshots_to_messages(
+        spark.createDataFrame(
+            [("/s/1.csv", "2018-04-14 20:00:00", 200, HEADER + "\r\n" + line() + "\r\n")],
+            "path string, fetched_ts string, status int, content string",
+        ).withColumn("fetched_ts", F.to_timestamp("fetched_ts"))
+    ).withColumn("arrival_ts", F.col("publish_ts"))
+    publish_messages(msgs.drop("path"), f"{scratch}/topic")
+    stream = read_messages(spark, f"{scratch}/topic")
+    assert stream.isStreaming
+    q = live.start_reject_stream(spark, f"{scratch}/topic", f"{scratch}/rejects", f"{scratch}/ckpt",
+                                 as_of="2018-04-15 00:00:00")
+    q.awaitTermination()
+    assert spark.read.parquet(f"{scratch}/rejects").count() == 0
