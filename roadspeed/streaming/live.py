@@ -119,9 +119,13 @@ def start_segment_stream(
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
     processing_time=None,
+    kafka_servers: str | None = None,
 ) -> StreamingQuery:
-    """Start the live job: topic folder to the segment table, through a checkpoint."""
-    messages = read_messages(spark, topic, max_files_per_trigger)
+    """Start the live job: topic to the segment table, through a checkpoint.
+
+    ``topic`` is a topic folder, or a Kafka topic when ``kafka_servers`` is given.
+    """
+    messages = read_messages(spark, topic, max_files_per_trigger, kafka_servers)
     rows = segment_stream(messages, as_of, processing_time)
     with current_watermark_for_late_rows(spark):
         return _file_sink(rows, table, checkpoint, trigger or {"availableNow": True}).start()
@@ -145,9 +149,10 @@ def start_reject_stream(
     as_of=REPORT_AS_OF,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    kafka_servers: str | None = None,
 ) -> StreamingQuery:
     """Start the reject side output: its own checkpoint, an append-only reject table."""
-    messages = read_messages(spark, topic, max_files_per_trigger)
+    messages = read_messages(spark, topic, max_files_per_trigger, kafka_servers)
     return _file_sink(reject_stream(messages, as_of), rejects, checkpoint, trigger or {"availableNow": True}).start()
 
 
