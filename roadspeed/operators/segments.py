@@ -14,6 +14,7 @@ from roadspeed.functions import (
     is_unused,
     traffic_level,
     truncate_to_second,
+    utc_wall_time,
 )
 
 # How old a no-data reading may be before its segment counts as unused.
@@ -47,10 +48,15 @@ def now_to_second() -> str:
     return datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
 
 
+def now_column() -> Column:
+    """The current UTC wall time to the second: one value per batch job or micro-batch."""
+    return truncate_to_second(utc_wall_time(F.current_timestamp()))
+
+
 def as_of_column(as_of: str | Column | None) -> Column:
-    """The staleness clock: a given zone-less time, or now."""
+    """The staleness clock: a given zone-less time, or the current time of each run."""
     if as_of is None:
-        as_of = now_to_second()
+        return now_column()
     return as_timestamp_ntz(as_of)
 
 
@@ -112,8 +118,7 @@ def segment_exprs(processing_time: str | Column | None = None) -> list[tuple[str
     Ids and speeds widen to bigint, the update time is cut to the second, and
     the write time is a single value for the whole job.
     """
-    if processing_time is None:
-        processing_time = now_to_second()
+    written = now_column() if processing_time is None else as_timestamp_ntz(processing_time)
     return [
         ("segmentId", F.col("segment_id").cast("bigint")),
         ("direction", F.col("direction")),
@@ -129,7 +134,7 @@ def segment_exprs(processing_time: str | Column | None = None) -> list[tuple[str
         ("comments", F.col("comments")),
         ("startLongitude", F.col("start_longitude").cast("double")),
         ("street", F.col("street")),
-        ("processingTime", as_timestamp_ntz(processing_time)),
+        ("processingTime", written),
     ]
 
 
@@ -151,7 +156,7 @@ def null_segment_columns(schema, processing_time: str | Column | None = None) ->
 
 def with_processing_time(df: DataFrame, now: str | Column | None = None) -> DataFrame:
     """Add ``processingTime``: the write time to the second, one value for the whole job."""
-    return df.withColumn("processingTime", as_timestamp_ntz(now or now_to_second()))
+    return df.withColumn("processingTime", now_column() if now is None else as_timestamp_ntz(now))
 
 
 def to_segment_table(readings: DataFrame, processing_time: str | Column | None = None) -> DataFrame:
