@@ -27,7 +27,7 @@ REPORTS = {
         "congestion_episodes", "segment_attribute_history", "dead_sensor_report", "segment_daily_availability",
         "message_health", "reject_reason_daily", "duplicate_delivery_report", "message_lateness",
         "delivery_delay_daily", "snapshot_fetch_health", "written_table_duplicates", "feed_archive_reconcile",
-        "speed_quantiles_approx", "distinct_segments_approx", "frequent_segments_approx",
+        "speed_quantiles_approx", "distinct_segments_approx", "frequent_segments_approx", "stuck_sensor_report",
     ]},
     **{name: getattr(models, name) for name in [
         "street_network_components", "segment_speed_clusters", "speed_class_forecast", "reading_anomaly_model",

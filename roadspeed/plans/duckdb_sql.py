@@ -437,3 +437,13 @@ FEED_ARCHIVE_RECONCILE_SQL = (
     + ARCHIVE_PREFIX + "SELECT DISTINCT segment_id, last_update FROM deduped) y "
     "ON x.segment_id = y.segment_id AND x.last_update = y.last_update) GROUP BY ALL"
 )
+
+STUCK_SENSORS_SQL = _PREFIX + (
+    "SELECT segment_id, min(last_update) AS run_start, max(last_update) AS run_end, any_value(speed) AS speed, "
+    "count(*) AS readings, (epoch_us(max(last_update)) - epoch_us(min(last_update))) / 60000000.0 AS minutes FROM ("
+    "SELECT *, sum(CASE WHEN prev IS NULL OR prev <> speed THEN 1 ELSE 0 END) OVER "
+    "(PARTITION BY segment_id ORDER BY last_update ROWS UNBOUNDED PRECEDING) AS grp FROM ("
+    "SELECT *, lag(speed) OVER (PARTITION BY segment_id ORDER BY last_update) AS prev FROM distinct_readings)) "
+    "WHERE speed >= 0 GROUP BY segment_id, grp "
+    "HAVING count(*) >= 6 AND (epoch_us(max(last_update)) - epoch_us(min(last_update))) >= 300000000"
+)

@@ -210,6 +210,35 @@ def congestion_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return episodes.select("segment_id", "start_update", "end_update", "readings", "min_speed")
 
 
+# A run of identical real speeds this long, over at least this many minutes, is a stuck sensor.
+STUCK_MIN_READINGS = 6
+STUCK_MIN_MINUTES = 5
+
+
+def stuck_sensor_report(
+    spark: SparkSession, tables_dir: str, min_readings: int = STUCK_MIN_READINGS, min_minutes: int = STUCK_MIN_MINUTES
+) -> DataFrame:
+    """Runs of consecutive distinct readings repeating the same real speed: likely stuck sensors.
+
+    A run is maximal per segment in update order; it is reported when it has
+    at least ``min_readings`` readings and spans at least ``min_minutes``.
+    No-data and other negative speeds are not runs.
+    """
+    d = _distinct(spark, tables_dir, reused=True).select("segment_id", "last_update", "speed")
+    p = Q.previous_row(d, SEGMENT, "last_update", ["speed"])
+    starts = F.col("prev_speed").isNull() | (F.col("prev_speed") != F.col("speed"))
+    runs = Q.running_max(p.withColumn("_start", F.when(starts, F.col("last_update"))), SEGMENT, "last_update",
+                         "_start", "run_start")
+    agg = runs.where(F.col("speed") >= 0).groupBy("segment_id", "run_start", "speed").agg(
+        F.max("last_update").alias("run_end"), F.count(F.lit(1)).alias("readings")
+    )
+    minutes = F.expr("timestampdiff(MICROSECOND, run_start, run_end)") / 60_000_000.0
+    out = agg.withColumn("minutes", minutes)
+    return out.where((F.col("readings") >= min_readings) & (F.col("minutes") >= min_minutes)).select(
+        "segment_id", "run_start", "run_end", "speed", "readings", "minutes"
+    )
+
+
 ATTRIBUTES = [
     "direction",
     "from_street",
