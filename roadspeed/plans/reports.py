@@ -284,6 +284,10 @@ def merge_history(history: DataFrame, versions: DataFrame) -> DataFrame:
     closed at the new version's start. Closed versions are never touched.
     Both sides are keyed by segment, so each join is one-to-one.
     """
+    if history.isEmpty():
+        return versions.select(*HISTORY_COLUMNS)
+    # The versions feed three branches below; compute them once.
+    versions = versions.checkpoint()
     closed = history.where(F.col("valid_to").isNotNull())
     open_ = history.where(F.col("valid_to").isNull())
     first = W.distinct_by(versions, ["segment_id"], ["valid_from"])
