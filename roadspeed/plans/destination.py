@@ -137,7 +137,7 @@ def merge_new_readings(spark: SparkSession, tables_dir: str, as_of=REPORT_AS_OF)
     first = W.distinct_by(
         shaped, ["_segmentId", "_lastUpdate"], ["last_update", "publish_ts", "message_id", "line_no"]
     ).select(*[F.col("_" + n).alias(n) for n in TABLE_COLUMNS])
-    inserts = new_rows(first, read_back(spark, table)).checkpoint()
+    inserts = new_rows(first, read_back(spark, table))
     append_table(inserts, table, feed.SEGMENT_SCHEMA, on_invalid="error")
     return read_back(spark, table)
 
