@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadspeed.functions import format_time, is_unused
 from roadspeed.operators import lines as L
 from roadspeed.operators import parse as P
 from roadspeed.operators import segments as S
@@ -75,10 +76,12 @@ def valid(messages: DataFrame, as_of=REPORT_AS_OF, on_invalid: str = "quarantine
 
 
 def windowed(messages: DataFrame, as_of=REPORT_AS_OF, size: str = W.WINDOW) -> DataFrame:
+    """Valid current readings with their publish window."""
     return W.assign_windows(valid(messages, as_of), "publish_ts", size)
 
 
 def deduplicated(messages: DataFrame, as_of=REPORT_AS_OF, size: str = W.WINDOW) -> DataFrame:
+    """One reading per window, segment and update time: the first published."""
     return W.dedup_segments(windowed(messages, as_of, size))
 
 
@@ -118,8 +121,6 @@ def status_of_lines(
     ``null_required:<columns>`` when the row would leave a REQUIRED column
     NULL. Staleness is tested before sentinels, as in the live job.
     """
-    from roadspeed.functions import is_unused
-
     lines = P.parse_lines(data_lines)
     stale = is_unused("speed", "last_update", S.as_of_column(as_of))
     missing = S.null_segment_columns(schema, processing_time or S.now_to_second())
@@ -256,8 +257,6 @@ def classify_speeds(spark: SparkSession, tables_dir: str, as_of=REPORT_AS_OF) ->
 
 def format_update_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed update times as table text, to the second, no zone shift."""
-    from roadspeed.functions import format_time
-
     r = P.readings(parsed(_messages(spark, tables_dir)))
     return r.select(*MESSAGE_COLUMNS, format_time("last_update").alias("last_update_text"))
 

@@ -30,7 +30,7 @@ from roadspeed.operators import parse as P
 from roadspeed.operators import segments as S
 from roadspeed.operators import windows as W
 from roadspeed.plans import feed
-from roadspeed.sources.messages import read_messages
+from roadspeed.sources.messages import read_messages, snapshots_to_messages
 
 REPORT_AS_OF = feed.REPORT_AS_OF
 READING_FIELDS = ["message_id", "publish_ts", "arrival_ts", "line_no", "line", *P.FIELDS]
@@ -336,8 +336,6 @@ def start_snapshot_feeder(
     content``) read as a stream; the checkpoint and the file sink's log make
     each record published once, also across restarts.
     """
-    from roadspeed.sources.messages import snapshots_to_messages
-
     schema = "path string, fetched_ts timestamp, status int, content string"
     reader = spark.readStream.schema(schema)
     if glob:
