@@ -78,13 +78,13 @@ def clean_fields(lines: DataFrame) -> DataFrame:
 def computed_once(df: DataFrame, keep: list[str], exprs: list[Column]) -> DataFrame:
     """Add ``exprs`` to the ``keep`` columns, evaluated exactly once per row.
 
-    The values come out of a one-element ``explode``. A filter on them cannot be
+    The values come out of a one-element ``inline``. A filter on them cannot be
     pushed below a generator, so Catalyst never inlines the parser's long
     expressions into a later filter, where every reference would recompute the
     whole split, trim and regex chain, and where constraint inference over the
     inlined expression tree would take longer than running the job.
     """
-    return df.select(*keep, F.explode(F.array(F.struct(*exprs))).alias("_once")).select(*keep, "_once.*")
+    return df.select(*keep, F.inline(F.array(F.struct(*exprs))))
 
 
 def cleaned_fields(lines: DataFrame) -> DataFrame:
