@@ -25,7 +25,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadspeed.llm.fm_index import FMIndex
@@ -37,7 +37,8 @@ SHARD_STRETCHES = 2000
 SHARD_WORDS = 400_000
 _POSITION_BITS = 28
 
-STRETCH = "document long, text_hash long, anchor long, stretch long, start int, n_words int"
+TEXT = ["text_hash", "n_bytes"]
+STRETCH = "document long, text_hash long, n_bytes int, anchor long, stretch long, start int, n_words int"
 RUNS = "array<struct<first:int,last:int,document:long>>"
 
 
@@ -70,23 +71,28 @@ def _stretch_rows(window: int):
         for batch in batches:
             for offset, texts in chunks(x.as_py() for x in batch["text"]):
                 text, *found = stretches_of(texts, window)
-                ids = [batch[c].take(pa.array(text + offset)) for c in ("document", "text_hash")]
-                yield pa.RecordBatch.from_arrays([*ids, *(pa.array(f.view(np.int64) if f.dtype == np.uint64 else f) for f in found)], names=["document", "text_hash", "anchor", "stretch", "start", "n_words"])
+                ids = [batch[c].take(pa.array(text + offset)) for c in ("document", *TEXT)]
+                yield pa.RecordBatch.from_arrays([*ids, *(pa.array(f.view(np.int64) if f.dtype == np.uint64 else f) for f in found)], names=["document", *TEXT, "anchor", "stretch", "start", "n_words"])
 
     return rows
 
 
-def _passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut the wanted stretches out of their documents."""
-    for batch in batches:
-        out = []
-        for text, wanted, document in zip(batch["text"], batch["wanted"], batch["document"], strict=True):
-            if wanted.is_valid and text.is_valid:
-                words = text.as_py().split()
-                out += [x | {"document": document.as_py(), "passage": b" ".join(words[x["start"] : x["start"] + x["n_words"]])} for x in wanted.as_py()]
-        names = ("anchor", "stretch", "crowded", "document", "passage")
-        types = (pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.binary())
-        yield pa.RecordBatch.from_arrays([pa.array([x[n] for x in out], t) for n, t in zip(names, types, strict=True)], names=list(names))
+def _passages(text_col: str):
+    """Cut the wanted stretches out of the documents that hold them first."""
+    names = ("anchor", "stretch", "crowded", "document", "passage")
+    types = (pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.binary())
+
+    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            wanted, documents, rows = batch["wanted"], batch["document"], batch["row"]
+            for i in np.flatnonzero(wanted.is_valid()):
+                own = [x for x in wanted[i].as_py() if x["document"] == documents[i].as_py()]
+                words = rows[i][text_col].as_py().encode().split() if own else []
+                out += [x | {"passage": b" ".join(words[x["start"] : x["start"] + x["n_words"]])} for x in own]
+            yield pa.RecordBatch.from_arrays([pa.array([x[n] for x in out], t) for n, t in zip(names, types, strict=True)], names=list(names))
+
+    return rows
 
 
 def _searched(window: int):
@@ -165,48 +171,46 @@ def without_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", t
     never take words from each other.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col(id_col).cast("long").alias("document"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).cast("binary").alias("text"))
-    found = texts.where("document is not null and text is not null").mapInArrow(_stretch_rows(window), STRETCH)
+    columns = [c for c in docs.columns if c != "deduplicated"]
+    # One exchange of the texts serves both joins below, so both read the same columns.
+    texts = docs.select(
+        F.col(id_col).cast("long").alias("document"),
+        F.xxhash64(text_col).alias("text_hash"),
+        F.octet_length(text_col).alias("n_bytes"),
+        F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"),
+    )
+    source = docs.select(F.col(id_col).cast("long").alias("document"), F.xxhash64(text_col).alias("text_hash"), F.octet_length(text_col).alias("n_bytes"), F.col(text_col).cast("binary").alias("text"))
+    found = source.where("document is not null and text is not null").mapInArrow(_stretch_rows(window), STRETCH)
+    anchors = found.groupBy("anchor").agg(F.min("document").alias("earliest"), F.max("document").alias("latest")).where("earliest < latest")
     # Exact copies of a text have the same stretches: the earliest copy stands for all.
     folder = run_dir(spark, "repeats")
-    found.groupBy("text_hash", "anchor", "stretch", "start", "n_words").agg(F.min("document").alias("document")).write.parquet(f"{folder}/stretches")
-    all_stretches = spark.read.parquet(f"{folder}/stretches")
-    distinct = all_stretches.groupBy("anchor", "stretch").agg(F.min(F.struct("document", "text_hash", "start", "n_words")).alias("at"), F.max("document").alias("latest"))
-    shared = (
-        distinct.groupBy("anchor")
-        .agg(F.min("at.document").alias("earliest"), F.max("latest").alias("latest"), (F.count("*") > SHARD_STRETCHES).alias("crowded"))
-        .where("earliest < latest")
-        .select("anchor", "crowded")
-        .hint("rebalance")
-    )
+    repeated = found.join(anchors.select("anchor").hint("rebalance"), "anchor")
+    repeated.groupBy(*TEXT, "anchor", "stretch", "start", "n_words").agg(F.min("document").alias("document")).write.parquet(folder)
+    stretches = spark.read.parquet(folder)
+
+    distinct = stretches.groupBy("anchor", "stretch").agg(F.min(F.struct("document", *TEXT, "start", "n_words")).alias("at"))
+    crowded = distinct.groupBy("anchor").agg((F.count("*") > SHARD_STRETCHES).alias("crowded")).hint("rebalance")
     wanted = (
-        distinct.join(shared, "anchor")
-        .groupBy("at.document", "at.text_hash")
-        .agg(F.collect_list(F.struct("anchor", "stretch", "crowded", "at.start", "at.n_words")).alias("wanted"))
+        distinct.join(crowded, "anchor")
+        .groupBy(*[F.col(f"at.{c}") for c in TEXT])
+        .agg(F.collect_list(F.struct("anchor", "stretch", "crowded", "at.document", "at.start", "at.n_words")).alias("wanted"))
     )
-    passages = texts.join(wanted, ["document", "text_hash"], "left").mapInArrow(_passages, "anchor long, stretch long, crowded boolean, document long, passage binary")
+    passages = texts.join(wanted, TEXT, "left").mapInArrow(_passages(text_col), "anchor long, stretch long, crowded boolean, document long, passage binary")
     reports = (
         passages.where("not crowded").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_searched(window), f"anchor long, stretch long, runs {RUNS}")
         .unionByName(_window_by_window(passages.where("crowded"), window))
     )
-    reports.write.parquet(f"{folder}/reports")
     earlier = F.transform(
         F.filter("runs", lambda r: r["document"] < F.col("document")),
         lambda r: F.struct((r["first"] + F.col("start")).alias("first"), (r["last"] + F.col("start")).alias("last")),
     )
     removed = (
-        all_stretches.join(spark.read.parquet(f"{folder}/reports"), ["anchor", "stretch"], "left")
-        .groupBy("document", "text_hash")
-        .agg(F.flatten(F.collect_list(earlier)).alias("removed"))
+        stretches.join(reports, ["anchor", "stretch"], "left")
+        .groupBy(*TEXT)
+        .agg(F.min("document").alias("holder"), F.flatten(F.collect_list(earlier)).alias("removed"))
     )
-    return _applied(docs, removed, window, id_col, text_col)
-
-
-def _applied(docs: DataFrame, removed: DataFrame, window: int, id_col: str, text_col: str) -> DataFrame:
-    """Join each text with its removals; long texts absent from ``removed`` are later copies."""
-    row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "deduplicated"]).alias("row"), F.col(id_col).cast("long").alias("document"), F.xxhash64(text_col).alias("text_hash"))
-    text: Column = F.col("row")[text_col].cast("binary")
     without = F.arrow_udf(_without, "struct<text:binary,n_words:long,n_removed:long>")
-    later_copy = F.col("removed").isNull() & F.col("document").isNotNull()
-    kept = row.join(removed, ["document", "text_hash"], "left").select("row.*", without(text, "removed", later_copy, F.lit(window)).alias("kept"))
-    return kept.select(*[F.col(f"`{c}`") for c in docs.columns if c != "deduplicated"], F.struct(F.col("kept.text").cast("string").alias("text"), "kept.n_words", "kept.n_removed").alias("deduplicated"))
+    later_copy = F.coalesce(F.col("document") > F.col("holder"), F.lit(False))
+    known = F.when(F.col("document").isNotNull(), F.col("removed"))
+    kept = texts.join(removed, TEXT, "left").select("row", without(F.col("row")[text_col].cast("binary"), known, later_copy, F.lit(window)).alias("kept"))
+    return kept.select(*[F.col("row")[c].alias(c) for c in columns], F.struct(F.col("kept.text").cast("string").alias("text"), "kept.n_words", "kept.n_removed").alias("deduplicated"))
