@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadspeed.llm.bpe import encoded
+from roadspeed.llm.chat import formatted_conversations, masked_text, parsed
 from roadspeed.llm.fingerprints import near_duplicates
+from roadspeed.llm.licenses import licences
 from roadspeed.llm.repeats import without_repeats
+from roadspeed.llm.token_counts import token_counts
+from roadspeed.session import run_dir
 from roadspeed.sources.tables import read_table
 
 
@@ -20,3 +27,39 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint over 3-word shingles, and its group at 2 bits' distance."""
     d = near_duplicates(read_table(spark, tables_dir, "documents"), shingle=3, radius=2)
     return d.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of every document's word-level BPE ids and of the text decoded from them."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    d = read_table(spark, tables_dir, "documents").select("doc_id", encoded(F.col("text"), path).alias("encoded"))
+    ids = F.array_join(F.col("encoded.ids").cast("array<string>"), " ")
+    return d.select("doc_id", F.size("encoded.ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("encoded.text", 256).alias("decoded_sha256"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None, cache_dir: str | None = None) -> DataFrame:
+    """Every document's size in bytes and byte-level BPE tokens, and whether it exceeds a 512-token context.
+
+    Pass a ``cache_dir`` to keep the counts for later runs.
+    """
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = read_table(spark, tables_dir, "documents")
+    d = token_counts(docs.select("doc_id", "text"), path, cache_dir or run_dir(spark, "token_counts"))
+    return d.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
+
+
+def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licence statements in every document."""
+    d = read_table(spark, tables_dir, "documents").select("doc_id", licences(F.col("text")).alias("found"))
+    labels = lambda c: F.array_join(f"found.{c}", ",")
+    return d.select("doc_id", "found.n_words", F.col("found.n_phrases").alias("n_base"), "found.first_word", "found.last_word", labels("phrase_labels").alias("base_labels"), labels("labels").alias("labels"), "found.score")
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations and digest the turns and the loss text read back from the result."""
+    d = formatted_conversations(turns).select("*", parsed(F.col("formatted")).alias("turns"), masked_text("formatted", "loss_spans").alias("loss"))
+    whole = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return d.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(whole, 256).alias("turns_sha256"),
+        F.char_length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"), F.char_length("formatted").cast("long").alias("formatted_chars"),
+    )
