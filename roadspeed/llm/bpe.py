@@ -9,7 +9,6 @@ are skipped. Words repeat, so each task process keeps the ids of recent words.
 from __future__ import annotations
 
 import json
-import sys
 import unicodedata
 from collections.abc import Callable, Iterable
 from functools import lru_cache
@@ -34,13 +33,6 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
-@lru_cache(maxsize=1)
-def new_letters() -> str:
-    """Letters and digits that only the pattern module's newer Unicode tables know; to tokenizers they are symbols."""
-    word = regex.compile(r"[\p{L}\p{N}]").match
-    return "".join(c for c in map(chr, range(0x80, sys.maxunicode + 1)) if unicodedata.category(c) == "Cn" and word(c))
-
-
 def _normalizer(step: dict | None) -> Callable[[str], str]:
     kind = step["type"] if step else None
     if kind is None:
@@ -86,8 +78,6 @@ class WordBPE(dict):
         self.normalize = _normalizer(file["normalizer"])
         pattern = split["pattern"]["Regex"].replace(r"[^\s", f"[^{WHITE_SPACE}")
         self.words = regex.compile(pattern).findall
-        self.new_letters = regex.compile(f"[{new_letters()}]").search
-        self.words_without_new = regex.compile(pattern.replace(r"\p{L}", rf"[\p{{L}}--[{new_letters()}]]"), regex.V1).findall
         letters = byte_letters()
         self.inner = [vocabulary[letters[b]] for b in range(256)]
         self.final = [vocabulary[letters[b] + suffix] for b in range(256)]
@@ -127,9 +117,7 @@ class WordBPE(dict):
             if i % 2:
                 ids.append(self.special[part])
             elif part:
-                part = self.normalize(part)
-                words = self.words_without_new if not part.isascii() and self.new_letters(part) else self.words
-                ids.extend(chain.from_iterable(map(self.__getitem__, words(part))))
+                ids.extend(chain.from_iterable(map(self.__getitem__, self.words(self.normalize(part)))))
         return ids
 
     def decode(self, ids: Iterable[int]) -> str:
