@@ -24,6 +24,8 @@ KEPT_WORDS = 1 << 19
 ENCODED = "struct<ids:array<int>,text:string>"
 # Unicode white space, which the tokenizer files' \s means; Python's \s has four control characters more.
 WHITE_SPACE = r"\t-\r \x85\xa0  -     　"
+# Control characters at which str.split() cuts, though tokenizers don't.
+SEPARATORS = regex.compile(r"[\x1c-\x1f]")
 
 
 def byte_letters() -> dict[int, str]:
@@ -58,7 +60,7 @@ def _normalizer(step: dict | None) -> Callable[[str], str]:
 
 
 class WordBPE(dict):
-    """The ids of each word, made when first asked for; encodes and decodes whole texts.
+    """The ids of each run of text without white space, made when first asked for; encodes and decodes whole texts.
 
     Reads tokenizer files whose words come from one split pattern and whose
     vocabulary marks the end of a word with a suffix.
@@ -84,11 +86,11 @@ class WordBPE(dict):
         pairs = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
         self.merges = {(vocabulary[a], vocabulary[b]): (rank, vocabulary[a + b]) for rank, (a, b) in enumerate(pairs)}
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
+    def __missing__(self, run: str) -> tuple[int, ...]:
         if len(self) >= KEPT_WORDS:
             self.clear()
-        data = word.encode()
-        ids = self[word] = self.merged([*(self.inner[b] for b in data[:-1]), self.final[data[-1]]])
+        words = [w.encode() for w in self.words(self.normalize(run))]
+        ids = self[run] = tuple(chain.from_iterable(self.merged([*(self.inner[b] for b in w[:-1]), self.final[w[-1]]]) for w in words))
         return ids
 
     def merged(self, symbols: list[int]) -> tuple[int, ...]:
@@ -117,7 +119,9 @@ class WordBPE(dict):
             if i % 2:
                 ids.append(self.special[part])
             elif part:
-                ids.extend(chain.from_iterable(map(self.__getitem__, self.words(self.normalize(part)))))
+                # No word holds white space, so each run between white space is encoded on its own.
+                runs = [part] if SEPARATORS.search(part) else part.split()
+                ids.extend(chain.from_iterable(map(self.__getitem__, runs)))
         return ids
 
     def decode(self, ids: Iterable[int]) -> str:
