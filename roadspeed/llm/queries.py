@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from roadspeed.llm.bpe import encoded
 from roadspeed.llm.chat import formatted_conversations, masked_text, parsed
+from roadspeed.llm.contamination import contained_items
 from roadspeed.llm.fingerprints import near_duplicates
 from roadspeed.llm.licenses import licences
+from roadspeed.llm.quality import judged, measured, vote_model
 from roadspeed.llm.repeats import without_repeats
 from roadspeed.llm.token_counts import token_counts
 from roadspeed.session import run_dir
@@ -63,3 +65,17 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(whole, 256).alias("turns_sha256"),
         F.char_length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"), F.char_length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality measures, and whether the rules' votes keep it."""
+    folder = run_dir(spark, "quality")
+    measured(read_table(spark, tables_dir, "documents")).drop("text").write.parquet(folder)
+    texts = spark.read.parquet(folder)
+    d = judged(texts, vote_model(texts))
+    return d.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "good")
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold at least 80 % of a benchmark item's five-word shingles."""
+    return contained_items(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
