@@ -4,7 +4,7 @@ Each rule votes to keep (1), to drop (-1), or abstains (0). Expectation
 maximisation estimates how often each rule votes each way on good and on bad
 texts, without labels. A text stays if it is more likely good than bad, so one
 unreliable rule can't reject it alone. The votes of all texts are counted by
-pattern first: seven rules have 2,187 patterns at most, whatever the corpus.
+pattern first: six rules have 729 patterns at most, whatever the corpus.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 SPACE = r"[\x20\x09-\x0D]+"
 WINDOW = 8
-RULES = ("symbols", "capitals", "repeats", "lines", "word_length", "length", "shouting")
+RULES = ("symbols", "capitals", "repeats", "lines", "word_length", "shouting")
 VOTES = (-1, 0, 1)
 
 
@@ -78,7 +78,6 @@ def votes() -> list[Column]:
         (share("n_repeat_words", "n_words"), 0.05, 0.2),
         (share("n_dup_lines", "n_lines"), 0.05, 0.3),
         (F.abs(share("word_chars", "n_words") - 6.5), 3.5, 5.5),
-        (-F.col("n_words"), -50, -20),
         (share("n_exclamations", "n_words"), 0.05, 0.2),
     )
     return [F.when(value > drop, -1).when(value <= keep, 1).otherwise(0) for value, keep, drop in limits]
@@ -110,12 +109,16 @@ def learned(patterns: dict[tuple[int, ...], int], rounds: int = 50) -> VoteModel
         mass = [sum(n * good[p] for p, n in patterns.items()), sum(n * (1 - good[p]) for p, n in patterns.items())]
         weights = []
         for r in range(len(RULES)):
-            # A hundredth of a text for each vote keeps unseen votes possible.
-            seen = {v: [0.01, 0.01] for v in VOTES}
+            # A few imagined texts vote as the rule intends, which settles small corpora.
+            seen = {-1: [0.01, 5.0], 1: [5.0, 1.0]}
             for p, n in patterns.items():
-                seen[p[r]][0] += n * good[p]
-                seen[p[r]][1] += n * (1 - good[p])
-            weights.append({v: math.log(a / (mass[0] + 0.03)) - math.log(b / (mass[1] + 0.03)) for v, (a, b) in seen.items()})
+                if p[r]:
+                    seen[p[r]][0] += n * good[p]
+                    seen[p[r]][1] += n * (1 - good[p])
+            a, b = (sum(x[i] for x in seen.values()) for i in (0, 1))
+            odds = {v: math.log(x[0] / a) - math.log(x[1] / b) for v, x in seen.items()}
+            # A rule is never read against its meaning, and says nothing where it abstains.
+            weights.append({-1: min(odds[-1], 0.0), 0: 0.0, 1: max(odds[1], 0.0)})
         model = VoteModel(math.log((mass[0] + 0.01) / (mass[1] + 0.01)), tuple(weights))
         good = {p: 1 / (1 + math.exp(-max(-500.0, min(500.0, model.log_odds(p))))) for p in patterns}
     return model

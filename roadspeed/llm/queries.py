@@ -12,9 +12,11 @@ from roadspeed.llm.chat import formatted_conversations, masked_text, parsed
 from roadspeed.llm.contamination import contained_items
 from roadspeed.llm.fingerprints import near_duplicates
 from roadspeed.llm.licenses import licences
+from roadspeed.llm.pages import main_texts
 from roadspeed.llm.quality import judged, measured, vote_model
 from roadspeed.llm.repeats import without_repeats
 from roadspeed.llm.token_counts import token_counts
+from roadspeed.llm.toxicity import learned, toxicity
 from roadspeed.session import run_dir
 from roadspeed.sources.tables import read_table
 
@@ -79,3 +81,19 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold at least 80 % of a benchmark item's five-word shingles."""
     return contained_items(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every web page's main text."""
+    d = main_texts(read_table(spark, tables_dir, "pages"))
+    return d.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that never sees the held-out quarter of the labels."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    labels = read_table(spark, tables_dir, "labels").where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    model = learned(docs.where(~held_out).join(labels, "doc_id"))
+    d = docs.select("doc_id", held_out.alias("held_out"), toxicity(F.col("text"), model).alias("score"))
+    return d.select("*", (F.col("score") >= 0.3).cast("int").alias("predicted"))
