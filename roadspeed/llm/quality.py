@@ -102,15 +102,15 @@ class VoteModel:
 
 
 def learned(patterns: dict[tuple[int, ...], int], rounds: int = 50) -> VoteModel:
-    """Expectation maximisation over counted vote patterns; texts with a drop vote start as likely bad."""
-    good = {p: 0.1 if -1 in p else 0.95 for p in patterns}
+    """Expectation maximisation over counted vote patterns; texts with a drop vote start as bad."""
+    good = {p: 0.0001 if -1 in p else 0.95 for p in patterns}
     model = VoteModel(0.0, tuple({v: 0.0 for v in VOTES} for _ in RULES))
     for _ in range(rounds if patterns else 0):
         mass = [sum(n * good[p] for p, n in patterns.items()), sum(n * (1 - good[p]) for p, n in patterns.items())]
         weights = []
         for r in range(len(RULES)):
-            # A few imagined texts vote as the rule intends, which settles small corpora.
-            seen = {-1: [0.01, 5.0], 1: [5.0, 1.0]}
+            # A hundredth of a text for each vote keeps unseen votes possible.
+            seen = {-1: [0.01, 0.01], 1: [0.01, 0.01]}
             for p, n in patterns.items():
                 if p[r]:
                     seen[p[r]][0] += n * good[p]
