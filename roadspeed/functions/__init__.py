@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 BLANKS = "".join(chr(c) for c in range(0x21))
 
 # Format of the feed's update time, exactly one fraction digit.
-UPDATE_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}\.\d)\z"
+UPDATE_TIME_PATTERN = r"^(?!0000)(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d\.\d)\z"
 
 # A signed 32-bit integer: optional sign and ASCII digits, nothing else.
 INT_PATTERN = r"^[+-]?[0-9]+\z"
@@ -75,8 +75,8 @@ def parse_real(c: Column | str, dtype: str = "double") -> Column:
 def parse_update_time(c: Column | str) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss.S`` into a zone-less timestamp.
 
-    Exactly one fraction digit, and only real calendar times: Feb 30 or 24:00
-    give NULL. The wall time is kept as written whatever the session zone.
+    Exactly one fraction digit, and only real calendar times: Feb 30, 24:00,
+    second 60 or year 0 give NULL. The wall time is kept as written whatever the session zone.
     """
     c = _col(c)
 

@@ -117,8 +117,8 @@ def heavy_grid_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     finite = finite & (F.abs("start_latitude") != float("inf")) & (F.abs("start_longitude") != float("inf"))
     cells = d.where(finite).select(
         hour_of("last_update").alias("hour"),
-        F.floor(F.col("start_latitude") * GRID_CELLS_PER_DEGREE).cast("int").alias("cell_lat"),
-        F.floor(F.col("start_longitude") * GRID_CELLS_PER_DEGREE).cast("int").alias("cell_lon"),
+        F.floor(F.col("start_latitude") * GRID_CELLS_PER_DEGREE).try_cast("int").alias("cell_lat"),
+        F.floor(F.col("start_longitude") * GRID_CELLS_PER_DEGREE).try_cast("int").alias("cell_lon"),
         "traffic",
     )
     return cells.groupBy("hour", "cell_lat", "cell_lon").agg(
@@ -286,8 +286,6 @@ def merge_history(history: DataFrame, versions: DataFrame) -> DataFrame:
     closed at the new version's start. Closed versions are never touched.
     Both sides are keyed by segment, so each join is one-to-one.
     """
-    if history.isEmpty():
-        return versions.select(*HISTORY_COLUMNS)
     # The versions feed three branches below; compute them once.
     versions = versions.checkpoint()
     closed = history.where(F.col("valid_to").isNotNull())

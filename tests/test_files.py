@@ -87,3 +87,14 @@ def test_published_messages_feed_the_live_job(spark, scratch):
                                  as_of="2018-04-15 00:00:00")
     q.awaitTermination()
     assert spark.read.parquet(f"{scratch}/rejects").count() == 0
+
+
+def test_message_ids_hold_the_whole_digest(spark):
+    import hashlib
+
+    from roadspeed.sources.messages import message_id_of
+
+    got = spark.createDataFrame([("a.csv",)], "path string").select(message_id_of(F.col("path")).alias("id")).first()["id"]
+    parts = [got[i : i + 16] for i in range(0, len(got), 16)]
+    digits = "".join(f"{int(p):0{n}x}" for p, n in zip(parts, (13, 13, 13, 13, 12)))
+    assert digits == hashlib.sha256(b"a.csv").hexdigest()

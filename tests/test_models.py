@@ -75,3 +75,15 @@ def test_clusters_and_anomalies_cover_segments(spark, small):
     faults = {r["fault"] for r in scores.select("fault").distinct().collect()}
     assert faults <= {None, "no_data", "negative_speed", "implausible_speed", "stuck", "outlier"}
     assert scores.where((F.col("speed") == -1) & (F.col("fault") != "no_data")).count() == 0
+
+
+def test_a_long_chain_in_shuffled_order_is_one_component(spark):
+    import random
+
+    from roadspeed.operators import components
+
+    names = list(range(300))
+    random.Random(4).shuffle(names)
+    edges = spark.createDataFrame(list(zip(names, names[1:])), "a int, b int")
+    got = components.connected_components(edges).collect()
+    assert sorted(tuple(r) for r in got) == [(i, 0) for i in range(300)]

@@ -153,3 +153,11 @@ def test_update_time_text_keeps_wall_time_in_any_zone(spark):
         assert r["y"] == "2018-03-11 02:30:00"
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_second_60_and_year_0_are_no_times(spark):
+    from roadspeed import functions
+
+    texts = ["2026-03-02 10:00:60.0", "0000-03-02 10:00:00.0", "0001-03-02 10:00:59.9"]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select(functions.parse_update_time("t").alias("t")).collect()
+    assert [r["t"] is None for r in got] == [True, True, False]
