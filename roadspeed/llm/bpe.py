@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-KEPT_WORDS = 1 << 19
+KEPT_WORDS = 1 << 18
 ENCODED = "struct<ids:array<int>,text:string>"
 # Unicode white space, which the tokenizer files' \s means; Python's \s has four control characters more.
 WHITE_SPACE = r"\t-\r \x85\xa0  -     　"
@@ -83,35 +83,52 @@ class WordBPE(dict):
         letters = byte_letters()
         self.inner = [vocabulary[letters[b]] for b in range(256)]
         self.final = [vocabulary[letters[b] + suffix] for b in range(256)]
-        pairs = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
-        self.merges = {(vocabulary[a], vocabulary[b]): (rank, vocabulary[a + b]) for rank, (a, b) in enumerate(pairs)}
+        pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
+        self.merges = [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs]
+        self.ranks = {(a, b): rank for rank, (a, b, _) in enumerate(self.merges)}
+        self.merged_words: dict[str, tuple[int, ...]] = {}
 
     def __missing__(self, run: str) -> tuple[int, ...]:
         if len(self) >= KEPT_WORDS:
             self.clear()
-        words = [w.encode() for w in self.words(self.normalize(run))]
-        ids = self[run] = tuple(chain.from_iterable(self.merged([*(self.inner[b] for b in w[:-1]), self.final[w[-1]]]) for w in words))
+        ids = self[run] = tuple(chain.from_iterable(map(self.word, self.words(self.normalize(run)))))
+        return ids
+
+    def word(self, word: str) -> tuple[int, ...]:
+        ids = self.merged_words.get(word)
+        if ids is None:
+            if len(self.merged_words) >= KEPT_WORDS:
+                self.merged_words.clear()
+            letters = word.encode()
+            ids = self.merged_words[word] = self.merged([*map(self.inner.__getitem__, letters[:-1]), self.final[letters[-1]]])
         return ids
 
     def merged(self, symbols: list[int]) -> tuple[int, ...]:
-        """Merge a word's symbols by rank until no pair of neighbours can merge."""
-        merges, end = self.merges, len(symbols)
-        before, after = list(range(-1, end - 1)), list(range(1, end + 1))
-        queue = [(*merges[pair], i, pair) for i, pair in enumerate(zip(symbols, symbols[1:], strict=False)) if pair in merges]
+        """Merge a word's symbols by rank until no pair of neighbours can merge.
+
+        A queue entry is one number, rank times word length plus position.
+        """
+        rank_of, end = self.ranks.get, len(symbols)
+        queue = [rank * end + i for i, pair in enumerate(zip(symbols, symbols[1:], strict=False)) if (rank := rank_of(pair)) is not None]
         heapify(queue)
+        before, after = list(range(-1, end - 1)), list(range(1, end + 1))
+        symbols.append(-1)
         while queue:
-            _, new, left, pair = heappop(queue)
+            rank, left = divmod(heappop(queue), end)
+            first, second, new = self.merges[rank]
             right = after[left]
-            if right == end or (symbols[left], symbols[right]) != pair:
+            if symbols[left] != first or symbols[right] != second:
                 continue
             symbols[left], symbols[right] = new, -1
             after[left] = following = after[right]
             if following < end:
                 before[following] = left
-            for a, b in ((before[left], left), (left, following)):
-                if a >= 0 and b < end and (pair := (symbols[a], symbols[b])) in merges:
-                    heappush(queue, (*merges[pair], a, pair))
-        return tuple(s for s in symbols if s >= 0)
+                if (rank := rank_of((new, symbols[following]))) is not None:
+                    heappush(queue, rank * end + left)
+            previous = before[left]
+            if previous >= 0 and (rank := rank_of((symbols[previous], new))) is not None:
+                heappush(queue, rank * end + previous)
+        return tuple([s for s in symbols if s >= 0])
 
     def encode(self, text: str) -> list[int]:
         ids: list[int] = []
