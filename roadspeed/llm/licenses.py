@@ -107,8 +107,12 @@ def detections(words: bytes) -> list[tuple[int, int, Rule]]:
     present = {k for k in {r.keyword for r in rules()} if k in words}
     found = [(*m.span(), r) for r in rules() if r.keyword in present for m in r.pattern.finditer(words)]
     taken: list[tuple[int, int, Rule]] = []
-    for start, end, rule in sorted(found, key=lambda x: (-x[2].priority, x[0] - x[1], x[0])):
-        if not any(a <= start and end <= b for a, b, _ in taken):
+    reaching: list[tuple[int, Rule]] = []
+    # In order of their starts, only detections that reach past a start can hold the one that begins there.
+    for start, end, rule in sorted(found, key=lambda x: (x[0], -x[1], -x[2].priority)):
+        reaching = [(b, r) for b, r in reaching if b > start]
+        if not any(b >= end and r.priority >= rule.priority for b, r in reaching):
+            reaching.append((end, rule))
             taken.append((start, end, rule))
     return taken
 
@@ -120,10 +124,11 @@ def scan(text: bytes) -> dict:
     for phrase, label in PHRASES.items():
         if (key := f" {phrase} ".encode()) in joined:
             phrase_labels.add(label)
-            at = joined.find(key)
+            before, word, at = 0, 0, joined.find(key)
             while at >= 0:
-                places.append(joined.count(b" ", 0, at))
-                at = joined.find(key, at + 1)
+                word += joined.count(b" ", before, at)
+                places.append(word)
+                before, at = at, joined.find(key, at + 1)
     taken = detections(joined) if b"licen" in joined or b"spdx" in joined or b" cc" in joined or b"commons" in joined or b"public domain" in joined else []
     return {
         "n_words": len(words), "n_phrases": len(places), "first_word": min(places, default=None), "last_word": max(places, default=None),
