@@ -20,7 +20,9 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the rules' votes reject."""
-    texts = measured(docs.select(*COLUMNS))
+    folder = run_dir(spark, "quality")
+    measured(docs.select(*COLUMNS)).write.parquet(folder)
+    texts = spark.read.parquet(folder)
     return judged(texts, vote_model(texts)).where("kept").select(*COLUMNS)
 
 
