@@ -77,14 +77,14 @@ def main(argv: list[str] | None = None) -> None:
         feed.run_job_on_lines(lines, args.table, args.rejects, args.as_of)
     elif args.command == "live":
         trigger = {"processingTime": args.every}
-        rows = live.start_segment_stream(
+        live.start_segment_stream(
             spark, args.topic, args.table, f"{args.checkpoint}/table", args.as_of, trigger, kafka_servers=args.kafka
         )
-        rejects = live.start_reject_stream(
+        live.start_reject_stream(
             spark, args.topic, args.rejects, f"{args.checkpoint}/rejects", args.as_of, trigger, kafka_servers=args.kafka
         )
-        rows.awaitTermination()
-        rejects.awaitTermination()
+        # Either stream's end or failure ends the command, so neither is lost unnoticed.
+        spark.streams.awaitAnyTermination()
     elif args.command == "feeder":
         live.start_snapshot_feeder(spark, args.landed, args.topic, args.checkpoint).awaitTermination()
     elif args.command == "report":

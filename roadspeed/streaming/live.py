@@ -30,10 +30,10 @@ from roadspeed.operators import parse as P
 from roadspeed.operators import segments as S
 from roadspeed.operators import windows as W
 from roadspeed.plans import feed
-from roadspeed.sources.messages import read_messages, snapshots_to_messages
+from roadspeed.sources.messages import read_messages, snapshot_texts, snapshots_to_messages
 
 REPORT_AS_OF = feed.REPORT_AS_OF
-READING_FIELDS = ["message_id", "publish_ts", "arrival_ts", "line_no", "line", *P.FIELDS]
+READING_FIELDS = ["message_id", "publish_ts", "arrival_ts", "line_no", *P.FIELDS]
 
 
 def _arrival(messages: DataFrame) -> DataFrame:
@@ -168,6 +168,7 @@ def start_congestion_counts(
     as_of=REPORT_AS_OF,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    kafka_servers: str | None = None,
 ) -> StreamingQuery:
     """Count written readings per publish window and class, a window at a time.
 
@@ -175,7 +176,7 @@ def start_congestion_counts(
     the window closes, so counting each emitted batch gives final counts.
     Each batch overwrites its own folder, which makes a replayed batch harmless.
     """
-    messages = read_messages(spark, topic, max_files_per_trigger)
+    messages = read_messages(spark, topic, max_files_per_trigger, kafka_servers)
     kept = first_arrivals(accepted_readings(messages, as_of))
     classed = kept.select(F.col("window.start").alias("window_start"), S.traffic_level("speed").alias("traffic"))
 
@@ -210,23 +211,27 @@ def start_segment_status(
     as_of=REPORT_AS_OF,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    kafka_servers: str | None = None,
 ) -> StreamingQuery:
-    """Keep a current-status changelog per segment, upserted as accepted readings arrive.
+    """Keep one current row per segment, updated as accepted readings arrive.
 
-    Each micro-batch appends, under its batch id, the best candidate of every
-    segment it touched; :func:`current_status` reads the latest row per segment
-    from the changelog. A batch costs only its own rows, never a rewrite of
-    the table, and a replayed batch rewrites its own folder.
+    Each micro-batch merges its readings with the status the batch before it
+    wrote, and overwrites the older of two versions. A replayed batch reads the
+    same earlier version again, so it changes nothing.
     """
-    messages = read_messages(spark, topic, max_files_per_trigger)
-    kept = first_arrivals(accepted_readings(messages, as_of))
-    rows = kept.select(
+    messages = read_messages(spark, topic, max_files_per_trigger, kafka_servers)
+    # The streaming dedup lets readings through at once and drops the late ones.
+    accepted = accepted_readings(messages, as_of).dropDuplicates(["window", "segment_id", "last_update", "message_id", "line_no"])
+    rows = accepted.select(
         "segment_id", "last_update", "speed", S.traffic_level("speed").alias("traffic"), "street",
         "arrival_ts", "message_id", "line_no",
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        best_status(batch).write.mode("overwrite").parquet(_batch_dir(status, batch_id))
+        if batch_id > 0:
+            before = batch.sparkSession.read.parquet(_version_dir(status, batch_id - 1))
+            batch = batch.unionByName(before.drop("batch"))
+        best_status(batch).withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(_version_dir(status, batch_id))
 
     with current_watermark_for_late_rows(spark):
         return (
@@ -238,9 +243,15 @@ def start_segment_status(
         )
 
 
+def _version_dir(status: str, batch_id: int) -> str:
+    return f"{status}/version={batch_id % 2}"
+
+
 def current_status(spark: SparkSession, status: str) -> DataFrame:
-    """The status table: per segment, the best row of the whole changelog."""
-    return best_status(spark.read.parquet(status).drop("batch")).select(*STATUS_COLUMNS)
+    """The status table: the newer of the two versions that :func:`start_segment_status` keeps."""
+    versions = spark.read.parquet(status)
+    newest = versions.agg(F.max("batch")).first()[0]
+    return versions.where(F.col("batch") == F.lit(newest)).select(*STATUS_COLUMNS)
 
 
 def latest_version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
@@ -291,6 +302,7 @@ def start_late_message_log(
     checkpoint: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    kafka_servers: str | None = None,
 ) -> StreamingQuery:
     """Log every message the live job drops as too late, with the watermark that dropped it.
 
@@ -298,7 +310,7 @@ def start_late_message_log(
     the lateness, as the live job computes it. The running maximum is one
     row per batch kept beside the log, so a replayed batch sees the same value.
     """
-    messages = read_messages(spark, topic, max_files_per_trigger).select("message_id", "publish_ts", "arrival_ts")
+    messages = read_messages(spark, topic, max_files_per_trigger, kafka_servers).select("message_id", "publish_ts", "arrival_ts")
     marks = f"{checkpoint}/max_publish"
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -327,18 +339,25 @@ def start_snapshot_feeder(
     landed: str,
     topic: str,
     checkpoint: str,
-    glob: str | None = None,
     trigger: dict | None = None,
+    text: bool = False,
+    kafka_servers: str | None = None,
 ) -> StreamingQuery:
     """Publish every landed snapshot download to the topic as one message.
 
     ``landed`` is a folder of landed-file records (``path, fetched_ts, status,
-    content``) read as a stream; the checkpoint and the file sink's log make
-    each record published once, also across restarts.
+    content``) or, with ``text``, of the downloaded text files themselves. The
+    checkpoint and the file sink's log make each download published once, also
+    across restarts. ``topic`` is a topic folder, or a Kafka topic when
+    ``kafka_servers`` is given; a restart can then repeat the last messages.
     """
-    schema = "path string, fetched_ts timestamp, status int, content string"
-    reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    messages = snapshots_to_messages(reader.parquet(landed))
-    return _file_sink(messages, topic, checkpoint, trigger or {"availableNow": True}).start()
+    if text:
+        files = snapshot_texts(spark.readStream.text(landed, wholetext=True))
+    else:
+        files = spark.readStream.schema("path string, fetched_ts timestamp, status int, content string").parquet(landed)
+    messages, trigger = snapshots_to_messages(files), trigger or {"availableNow": True}
+    if not kafka_servers:
+        return _file_sink(messages, topic, checkpoint, trigger).start()
+    records = messages.select(F.col("payload").alias("value")).writeStream.format("kafka")
+    records = records.option("kafka.bootstrap.servers", kafka_servers).option("topic", topic)
+    return records.option("checkpointLocation", checkpoint).trigger(**trigger).start()

@@ -79,7 +79,7 @@ def test_published_messages_feed_the_live_job(spark, scratch):
             [("/s/1.csv", "2018-04-14 20:00:00", 200, HEADER + "\r\n" + line() + "\r\n")],
             "path string, fetched_ts string, status int, content string",
         ).withColumn("fetched_ts", F.to_timestamp("fetched_ts"))
-    ).withColumn("arrival_ts", F.col("publish_ts"))
+    )
     publish_messages(msgs.drop("path"), f"{scratch}/topic")
     stream = read_messages(spark, f"{scratch}/topic")
     assert stream.isStreaming

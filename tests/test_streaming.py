@@ -5,9 +5,12 @@ from datetime import datetime, timedelta, timezone
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
-from roadspeed.streaming import live
+from roadspeed.plans import snapshots
+from roadspeed.streaming import duckdb_sql, live, recorded
 
+from tests.compare import diff
 from tests.helpers import HEADER, line
 
 AS_OF = "2018-04-15 00:00:00"
@@ -110,3 +113,72 @@ def test_rejects_are_reported_even_when_late(spark, scratch):
     q.awaitTermination()
     got = spark.read.parquet(f"{scratch}/rejects").select("message_id", "reason").collect()
     assert [(r["message_id"], r["reason"]) for r in got] == [("bad", "bad_number")]
+
+
+def status_of(spark, out):
+    return {r["segment_id"]: (r["speed"], r["arrival_ts"]) for r in live.current_status(spark, out).collect()}
+
+
+def test_status_follows_each_arrival_and_skips_dropped_messages(spark, scratch):
+    topic = f"{scratch}/topic"
+    start = lambda: live.start_segment_status(spark, topic, f"{scratch}/status", f"{scratch}/ckpt", as_of=AS_OF, max_files_per_trigger=1)
+    land(topic, BATCHES[:3])
+    start().awaitTermination()
+    first = status_of(spark, f"{scratch}/status")
+    assert set(first) == {LETTERS[c] for c in "AZB"}
+    land(topic, BATCHES[3:], start=3)
+    start().awaitTermination()
+    after = status_of(spark, f"{scratch}/status")
+    assert set(after) == {LETTERS[c] for c in EXPECTED}
+    assert {k: after[k] for k in first} == first
+    assert len(os.listdir(f"{scratch}/status")) == 2
+
+
+def test_counts_per_closed_window(spark, scratch):
+    n = land(f"{scratch}/topic", BATCHES)
+    heartbeat(f"{scratch}/topic", n)
+    live.start_congestion_counts(spark, f"{scratch}/topic", f"{scratch}/counts", f"{scratch}/ckpt", as_of=AS_OF,
+                                 max_files_per_trigger=1).awaitTermination()
+    rows = spark.read.parquet(f"{scratch}/counts").collect()
+    minutes = {int((r["window_start"] - T0.replace(tzinfo=None)).total_seconds() // 60): r["readings"] for r in rows}
+    assert minutes == {0: 3, 3: 1, 5: 2, 6: 2, 30: 1}
+
+
+def test_first_published_copy_wins_without_arrival_times(spark, scratch):
+    # Made-up copies of one reading; the first to land has the greater message id.
+    for i, (name, speed) in enumerate([("z", 30), ("a", 5)]):
+        payload = HEADER + "\n" + line(speed=f'"{speed}"') + "\n"
+        rows = {"message_id": [name], "publish_ts": [T0], "payload": [payload]}
+        os.makedirs(f"{scratch}/topic", exist_ok=True)
+        pq.write_table(pa.table(rows, schema=pa.schema(list(SCHEMA)[:3])), f"{scratch}/topic/{name}.parquet")
+        os.utime(f"{scratch}/topic/{name}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+    heartbeat(f"{scratch}/topic", 1)
+    live.start_segment_stream(spark, f"{scratch}/topic", f"{scratch}/table", f"{scratch}/ckpt", as_of=AS_OF).awaitTermination()
+    assert [r["speed"] for r in spark.read.parquet(f"{scratch}/table").collect()] == [30]
+
+
+def test_feeder_publishes_text_downloads_once(spark, scratch):
+    # Made-up downloads.
+    os.makedirs(f"{scratch}/landed")
+    feed = lambda: live.start_snapshot_feeder(spark, f"{scratch}/landed", f"{scratch}/topic", f"{scratch}/ckpt", text=True).awaitTermination()
+    for name, text in (("1.csv", "a\r\nb"), ("2.csv", "c\n")):
+        with open(f"{scratch}/landed/{name}", "w", newline="") as file:
+            file.write(text)
+        feed()
+    assert sorted(r["payload"] for r in spark.read.parquet(f"{scratch}/topic").collect()) == ["a\nb\n", "c\n"]
+
+
+def test_snapshot_table_of_several_parts_is_published(spark, tiny, scratch):
+    files = spark.read.parquet(f"{tiny}/snapshot_files.parquet")
+    files.repartition(2).write.parquet(f"{scratch}/snapshot_files.parquet")
+    got = snapshots.snapshots_to_topic(spark, scratch)
+    assert sorted(r["path"] for r in got.collect()) == sorted(r["path"] for r in files.collect())
+
+
+@pytest.mark.parametrize("query, sql", [
+    (recorded.segment_stream_to_table, duckdb_sql.STREAM_TABLE_SQL),
+    (recorded.stream_segment_status, duckdb_sql.STREAM_STATUS_SQL),
+    (recorded.stream_late_messages, duckdb_sql.LATE_MESSAGES_SQL),
+])
+def test_recordings_match_duckdb(spark, tiny, query, sql):
+    assert diff(query(spark, tiny), tiny, sql, ignore=("processingTime",))[:2] == (0, 0)
