@@ -94,10 +94,11 @@ def merge_latest(state: DataFrame, candidates: DataFrame) -> DataFrame:
     """Upsert candidates into a one-row-per-segment status.
 
     A candidate replaces the state row when its update is strictly later or
-    the segment has no state yet. Both sides hold one row per segment, so the
-    full outer join is one-to-one.
+    the segment has no state yet; its ``source`` is then ``feed``. Other rows
+    stay as they are, so merging the same candidates again changes nothing.
+    Both sides hold one row per segment, so the full outer join is one-to-one.
     """
-    s = state.select(*[F.col(c).alias("s_" + c) for c in VALUE_COLUMNS])
+    s = state.select(*[F.col(c).alias("s_" + c) for c in [*VALUE_COLUMNS, "source"]])
     c = candidates.select(*[F.col(x).alias("c_" + x) for x in VALUE_COLUMNS])
     j = s.join(c, F.col("s_segmentId") == F.col("c_segmentId"), "full_outer")
     take = F.col("s_segmentId").isNull() | (
@@ -105,18 +106,19 @@ def merge_latest(state: DataFrame, candidates: DataFrame) -> DataFrame:
     )
     return j.select(
         *[F.when(take, F.col("c_" + x)).otherwise(F.col("s_" + x)).alias(x) for x in VALUE_COLUMNS],
-        F.when(take, F.lit("feed")).otherwise(F.lit("table")).alias("source"),
+        F.when(take, F.lit("feed")).otherwise(F.col("s_source")).alias("source"),
     )
 
 
 def segment_latest_status(spark: SparkSession, tables_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
     """Current status per segment: the stored table's latest rows, upserted with the feed's latest readings."""
-    state = latest_table_rows(read_table(spark, tables_dir, WRITTEN_SEGMENTS))
+    out = run_dir(spark, "latest_status")
+    stored = latest_table_rows(read_table(spark, tables_dir, WRITTEN_SEGMENTS))
+    stored.select(*VALUE_COLUMNS, F.lit("table").alias("source")).write.parquet(f"{out}/before")
     d = feed.distinct_readings(feed.valid(feed._messages(spark, tables_dir), as_of))
     order = [F.col("last_update").desc(), F.col("publish_ts").desc(), "message_id", "line_no"]
     latest = W.distinct_by(d, ["segment_id"], order)
-    merged = merge_latest(state, S.segment_values(latest))
-    out = run_dir(spark, "latest_status")
+    merged = merge_latest(spark.read.parquet(f"{out}/before"), S.segment_values(latest))
     merged.write.parquet(f"{out}/segment_status")
     return spark.read.parquet(f"{out}/segment_status")
 

@@ -258,7 +258,8 @@ def attribute_versions(distinct_readings: DataFrame) -> DataFrame:
     """One version per run of unchanged descriptive attributes of a segment.
 
     Text compares exactly and numbers by value, NaN equal to NaN, as Spark's
-    equality does. ``valid_to`` is the next version's start, NULL for the open one.
+    equality does. ``valid_to`` is the next version's start, NULL for the open one;
+    ``last_reading`` is the version's latest reading, which later merges continue from.
     """
     d = distinct_readings.select("segment_id", "last_update", *ATTRIBUTES)
     p = Q.previous_row(d, SEGMENT, "last_update", ["last_update", *ATTRIBUTES])
@@ -268,31 +269,37 @@ def attribute_versions(distinct_readings: DataFrame) -> DataFrame:
     starts = F.col("prev_last_update").isNull() | ~same
     marked = p.withColumn("_start", F.when(starts, F.col("last_update")))
     runs = Q.running_max(marked, SEGMENT, "last_update", "_start", "valid_from")
-    sizes = runs.groupBy("segment_id", "valid_from").agg(F.count(F.lit(1)).alias("readings"))
+    sizes = runs.groupBy("segment_id", "valid_from").agg(F.count(F.lit(1)).alias("readings"), F.max("last_update").alias("last_reading"))
     heads = runs.where(F.col("_start").isNotNull()).select("segment_id", "valid_from", *ATTRIBUTES)
     nxt = Q.previous_row(heads, SEGMENT, "valid_from", ["valid_from"], prefix="next_", reverse=True)
     versions = nxt.join(sizes, ["segment_id", "valid_from"])
-    return versions.select("segment_id", "valid_from", F.col("next_valid_from").alias("valid_to"), *ATTRIBUTES, "readings")
+    return versions.select("segment_id", "valid_from", F.col("next_valid_from").alias("valid_to"), *ATTRIBUTES, "readings", "last_reading")
 
 
 HISTORY_COLUMNS = ["segment_id", "valid_from", "valid_to", *ATTRIBUTES, "readings"]
+STORED_HISTORY_COLUMNS = [*HISTORY_COLUMNS, "last_reading"]
 
 
-def merge_history(history: DataFrame, versions: DataFrame) -> DataFrame:
-    """Merge versions of later readings into a history table, closing its open versions.
+def merge_history(history: DataFrame, distinct_readings: DataFrame) -> DataFrame:
+    """Merge later readings into a history table, closing its open versions.
+
+    Readings up to the last one that a segment's history holds are left out, so
+    merging the same readings again changes nothing.
 
     When a segment's first new version carries the same attributes as its open
     version, the open version simply grows; otherwise the open version is
     closed at the new version's start. Closed versions are never touched.
     Both sides are keyed by segment, so each join is one-to-one.
     """
+    merged = history.where(F.col("valid_to").isNull()).select("segment_id", "last_reading")
+    later = distinct_readings.join(merged, "segment_id", "left").where("last_reading is null or last_update > last_reading")
     # The versions feed three branches below; compute them once.
-    versions = versions.checkpoint()
+    versions = attribute_versions(later.drop("last_reading")).checkpoint()
     closed = history.where(F.col("valid_to").isNotNull())
     open_ = history.where(F.col("valid_to").isNull())
     first = W.distinct_by(versions, ["segment_id"], ["valid_from"])
-    o = open_.select(*[F.col(c).alias("o_" + c) for c in HISTORY_COLUMNS])
-    f = first.select(*[F.col(c).alias("f_" + c) for c in HISTORY_COLUMNS])
+    o = open_.select(*[F.col(c).alias("o_" + c) for c in STORED_HISTORY_COLUMNS])
+    f = first.select(*[F.col(c).alias("f_" + c) for c in STORED_HISTORY_COLUMNS])
     j = o.join(f, F.col("o_segment_id") == F.col("f_segment_id"), "left")
     same = F.col("f_segment_id").isNotNull()
     for a in ATTRIBUTES:
@@ -303,22 +310,28 @@ def merge_history(history: DataFrame, versions: DataFrame) -> DataFrame:
         F.when(same, F.col("f_valid_to")).otherwise(F.col("f_valid_from")).alias("valid_to"),
         *[F.col("o_" + a).alias(a) for a in ATTRIBUTES],
         (F.col("o_readings") + F.when(same, F.col("f_readings")).otherwise(F.lit(0))).alias("readings"),
+        F.when(same, F.col("f_last_reading")).otherwise(F.col("o_last_reading")).alias("last_reading"),
         same.alias("_absorbed"),
     )
     absorbed = updated.where(F.col("_absorbed")).select("segment_id", F.col("valid_from").alias("_from"))
     rest = versions.join(
         first.join(absorbed, "segment_id").select("segment_id", "valid_from"), ["segment_id", "valid_from"], "left_anti"
     )
-    return closed.unionByName(updated.drop("_absorbed")).unionByName(rest.select(*HISTORY_COLUMNS))
+    return closed.select(*STORED_HISTORY_COLUMNS).unionByName(updated.drop("_absorbed")).unionByName(rest.select(*STORED_HISTORY_COLUMNS))
 
 
 def segment_attribute_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Slowly changing history of each segment's descriptive attributes, merged into a history table."""
-    versions = attribute_versions(_distinct(spark, tables_dir, reused=True))
+    """Slowly changing history of each segment's descriptive attributes.
+
+    The latest day's readings are merged into the stored history of the days before.
+    """
+    d = _distinct(spark, tables_dir, reused=True).select("segment_id", "last_update", *ATTRIBUTES)
+    latest_day = F.lit(d.agg(F.to_date(F.max("last_update"))).first()[0]).cast("date")
     out = run_dir(spark, "attribute_history")
-    empty = spark.createDataFrame([], versions.schema)
-    merge_history(empty, versions).write.parquet(f"{out}/history")
-    return spark.read.parquet(f"{out}/history")
+    attribute_versions(d.where(F.to_date("last_update") < latest_day)).write.parquet(f"{out}/before")
+    history = merge_history(spark.read.parquet(f"{out}/before"), d.where(F.to_date("last_update") >= latest_day))
+    history.write.parquet(f"{out}/history")
+    return spark.read.parquet(f"{out}/history").select(*HISTORY_COLUMNS)
 
 
 # --- staleness and availability -------------------------------------------------
@@ -468,28 +481,53 @@ def duplicate_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+LINE_COUNTS = ["lines", "data_lines", "parsed", P.TOO_FEW_FIELDS, P.BAD_TIMESTAMP, P.BAD_NUMBER, "stale", "unset"]
+
+
+def delivered_copies(messages: DataFrame, as_of=REPORT_AS_OF) -> DataFrame:
+    """Line counts of every distinct copy of a message, counted in the task that reads it.
+
+    A copy is known by its digest from there on: no payload is shuffled.
+    """
+    copy = ["message_id", "arrival_ts", "digest"]
+    lines = F.size(F.filter(F.split("payload", L.LINE_BREAK), lambda line: line != ""))
+    rows = messages.select(*copy, "publish_ts", F.lit(1).alias("copies"), F.coalesce(lines, F.lit(0)).alias("lines"))
+    status = feed.line_status(messages.select(*copy, "payload"), as_of)
+    is_ = lambda *names: F.col("status").isin(*names)
+    flags = {
+        "data_lines": F.lit(True),
+        "parsed": F.col("reason").isNull(),
+        **{r: F.col("reason") == r for r in (P.TOO_FEW_FIELDS, P.BAD_TIMESTAMP, P.BAD_NUMBER)},
+        "stale": is_(feed.STALE),
+        "unset": is_(S.UNSET_SEGMENT_ID_REASON, S.UNSET_SPEED_REASON),
+    }
+    counted = status.select(*copy, *[F.coalesce(flag, F.lit(False)).cast("int").alias(n) for n, flag in flags.items()])
+    both = rows.unionByName(counted, allowMissingColumns=True).groupBy(*copy)
+    sums = both.agg(F.min("publish_ts").alias("publish_ts"), F.sum("copies").alias("copies"), *[F.sum(c).alias(c) for c in LINE_COUNTS])
+    # Equal copies that arrived together were added up.
+    return sums.select(*copy, "publish_ts", "copies", *[F.coalesce(F.expr(f"{c} div copies"), F.lit(0)).alias(c) for c in LINE_COUNTS])
+
+
 def message_health(spark: SparkSession, tables_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
-    """Per message id: copies delivered, and line counts of its first delivered copy."""
-    m = read_table(spark, tables_dir, "feed_messages", spread_out=True)
-    copies = m.groupBy("message_id").agg(F.count(F.lit(1)).alias("copies"))
-    counted = W.distinct_by(m, ["message_id"], ["arrival_ts", F.col("payload").cast("binary")])
-    lines = L.split_lines(counted).groupBy("message_id").agg(F.count(F.lit(1)).alias("lines"))
-    status = feed.line_status(counted, as_of)
-    st = status.groupBy("message_id").agg(
-        F.count(F.lit(1)).alias("data_lines"),
-        F.count_if(F.col("reason").isNull()).alias("parsed"),
-        F.count_if(F.col("reason") == P.TOO_FEW_FIELDS).alias("too_few_fields"),
-        F.count_if(F.col("reason") == P.BAD_TIMESTAMP).alias("bad_timestamp"),
-        F.count_if(F.col("reason") == P.BAD_NUMBER).alias("bad_number"),
-        F.count_if(F.col("status") == feed.STALE).alias("stale"),
-        F.count_if(F.col("status").isin(S.UNSET_SEGMENT_ID_REASON, S.UNSET_SPEED_REASON)).alias("unset"),
-    )
-    out = counted.select("message_id", "publish_ts").join(copies, "message_id").join(lines, "message_id", "left")
-    out = out.join(st, "message_id", "left")
-    counts = ["lines", "data_lines", "parsed", "too_few_fields", "bad_timestamp", "bad_number", "stale", "unset"]
-    return out.select(
-        "message_id", "publish_ts", "copies", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts]
-    )
+    """Per message id: copies delivered, and line counts of its first delivered copy.
+
+    Only where different copies arrived first together are payloads compared.
+    """
+    m = read_table(spark, tables_dir, "feed_messages", spread_out=True).withColumn("digest", F.sha2("payload", 256))
+    out = run_dir(spark, "message_health")
+    delivered_copies(m, as_of).write.parquet(f"{out}/copies")
+    copies = spark.read.parquet(f"{out}/copies")
+    together = copies.groupBy("message_id", "arrival_ts").agg(F.count(F.lit(1)).alias("n"))
+    first = together.groupBy("message_id").agg(F.min(F.struct("arrival_ts", "n")).alias("first"))
+    # Written, so that Spark knows its size when it plans the join with the payloads.
+    first.where("first.n > 1").select("message_id", "first.arrival_ts").write.parquet(f"{out}/ties")
+    tied = m.join(spark.read.parquet(f"{out}/ties"), ["message_id", "arrival_ts"])
+    least = tied.groupBy("message_id").agg(F.min(F.struct(F.col("payload").cast("binary"), "digest"))["digest"].alias("least"))
+    order = F.struct("arrival_ts", F.coalesce(F.col("digest") != F.col("least"), F.lit(False)), "digest")
+    counted = copies.join(least, "message_id", "left").groupBy("message_id").agg(
+        F.sum("copies").alias("copies"), F.min_by(F.struct("publish_ts", *LINE_COUNTS), order).alias("first")
+    )
+    return counted.select("message_id", "first.publish_ts", "copies", *[F.col(f"first.{c}").alias(c) for c in LINE_COUNTS])
 
 
 def reject_reason_daily(spark: SparkSession, tables_dir: str, as_of=REPORT_AS_OF) -> DataFrame:

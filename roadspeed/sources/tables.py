@@ -27,8 +27,9 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread a scan over at least ``min_partitions`` tasks (default: the cores).
 
     A table stored as one unsplittable file reads as one task, which would
-    parse every message on one core. Large inputs already arrive as many
-    partitions and pass through untouched, so this never reshuffles them.
+    parse every message on one core. A table with fewer partitions than there
+    are cores is shuffled once, which costs less than leaving cores idle; one
+    with more is read as it is. The rows are the same either way.
     """
     n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(n) if df.rdd.getNumPartitions() < n else df

@@ -17,12 +17,11 @@ def candidates(spark, tables):
 
 
 def test_status_upsert_is_idempotent(spark, small):
-    state = destination.latest_table_rows(read_table(spark, small, "written_segments"))
+    state = destination.latest_table_rows(read_table(spark, small, "written_segments")).withColumn("source", F.lit("table"))
     cand = candidates(spark, small)
     once = destination.merge_latest(state, cand)
-    twice = destination.merge_latest(once.drop("source"), cand)
-    cols = destination.VALUE_COLUMNS
-    assert normalized(once.select(*cols).collect()) == normalized(twice.select(*cols).collect())
+    twice = destination.merge_latest(once, cand)
+    assert normalized(once.collect()) == normalized(twice.collect())
     assert once.groupBy("segmentId").count().where("count > 1").count() == 0
 
 

@@ -87,3 +87,18 @@ def test_a_long_chain_in_shuffled_order_is_one_component(spark):
     edges = spark.createDataFrame(list(zip(names, names[1:])), "a int, b int")
     got = components.connected_components(edges).collect()
     assert sorted(tuple(r) for r in got) == [(i, 0) for i in range(300)]
+
+
+def test_faults_of_made_up_sensors(spark):
+    from datetime import datetime, timedelta
+
+    start, steady = datetime(2026, 3, 1), [28, 30, 32, 29, 31] * 16
+    speeds = {1: [*steady, *[30] * 20], 2: [*steady, *[28, 31] * 9, 95, 30], 3: [*steady, *[29, 31] * 8, -1, -5, 200, 0]}
+    rows = [(k, start + timedelta(minutes=i), v, "x") for k, vs in speeds.items() for i, v in enumerate(vs)]
+    readings = spark.createDataFrame(rows, "segment_id int, last_update timestamp_ntz, speed int, traffic string")
+    got = {k: [] for k in speeds}
+    for r in models.anomaly_scores(readings).orderBy("segment_id", "last_update").collect():
+        got[r["segment_id"]].append(r["fault"])
+    assert got[1] == [None] * 5 + ["stuck"] * 15
+    assert got[2] == [None] * 18 + ["outlier", None]
+    assert got[3] == [None] * 16 + ["no_data", "negative_speed", "implausible_speed", "outlier"]

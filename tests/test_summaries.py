@@ -10,6 +10,8 @@ from roadspeed.operators import parse as P
 from roadspeed.plans import feed, reports, snapshots
 from roadspeed.plans.reports import _distinct
 
+from tests.compare import normalized
+
 
 def test_distinct_segments_within_five_percent(spark, small):
     r = P.readings(feed.parsed(feed._messages(spark, small)))
@@ -94,7 +96,9 @@ def test_history_merge_equals_one_pass(spark, small):
     times = sorted(r["last_update"] for r in d.select("last_update").collect())
     cut = times[len(times) // 2]
     first = reports.attribute_versions(d.where(F.col("last_update") < cut))
-    later = reports.attribute_versions(d.where(F.col("last_update") >= cut))
-    merged = reports.merge_history(first, later).select(*reports.HISTORY_COLUMNS)
+    merged = reports.merge_history(first, d.where(F.col("last_update") >= cut)).checkpoint()
+    again = reports.merge_history(merged, d)
+    assert normalized(again.collect()) == normalized(merged.collect())
+    merged = merged.select(*reports.HISTORY_COLUMNS)
     whole = reports.attribute_versions(d).select(*reports.HISTORY_COLUMNS)
     assert normalized(merged.collect()) == normalized(whole.collect())
