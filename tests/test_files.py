@@ -98,3 +98,36 @@ def test_message_ids_hold_the_whole_digest(spark):
     parts = [got[i : i + 16] for i in range(0, len(got), 16)]
     digits = "".join(f"{int(p):0{n}x}" for p, n in zip(parts, (13, 13, 13, 13, 12)))
     assert digits == hashlib.sha256(b"a.csv").hexdigest()
+
+
+def test_lines_of_split_files_keep_their_numbers(spark, scratch):
+    texts = {f"{n}.txt": [f"{n} {i} " + "x" * (i * 7 % 40) for i in range(300 + n)] for n in range(4)}
+    for i, (name, lines) in enumerate(texts.items()):
+        write(f"{scratch}/{name}", ("\r\n" if i % 2 else "\n").join(lines) + ("\n" if i < 2 else ""))
+    settings = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "10"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = read_lines(spark, f"{scratch}/*.txt")
+        assert spark.read.text(f"{scratch}/*.txt").rdd.getNumPartitions() > 20
+        got = sorted((os.path.basename(r["source_file"]), r["line_no"], r["line"]) for r in rows.collect())
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert got == sorted((name, i, line) for name, lines in texts.items() for i, line in enumerate(lines))
+
+
+def test_health_counts_the_least_payload_of_copies_that_arrive_together(spark, scratch):
+    from roadspeed.plans import reports
+
+    # Made-up deliveries: id 1 has two first copies at once and a later one, id 2 an empty payload twice.
+    good, bad = HEADER + "\n" + line() + "\n", HEADER + "\n\n" + "too short\n" + "also short\n"
+    rows = [("1", 5, good), ("1", 5, bad), ("1", 9, ""), ("2", 3, ""), ("2", 3, "")]
+    m = spark.createDataFrame(rows, "message_id string, at int, payload string")
+    m = m.select("message_id", F.timestamp_seconds("at").alias("publish_ts"), "payload", F.timestamp_seconds("at").alias("arrival_ts"))
+    m.write.parquet(f"{scratch}/feed_messages.parquet")
+    got = {r["message_id"]: r for r in reports.message_health(spark, scratch, as_of="2018-04-15 00:00:00").collect()}
+    least = min(good, bad)
+    assert (got["1"]["copies"], got["1"]["lines"], got["1"]["parsed"]) == (3, 2 if least == good else 3, int(least == good))
+    assert (got["2"]["copies"], got["2"]["lines"], got["2"]["data_lines"]) == (2, 0, 0)
