@@ -61,6 +61,7 @@ def main(argv: list[str] | None = None) -> None:
     feeder.add_argument("--landed", required=True)
     feeder.add_argument("--topic", required=True)
     feeder.add_argument("--checkpoint", required=True)
+    feeder.add_argument("--text", action="store_true", help="the landed files are the downloaded text itself")
 
     report = sub.add_parser("report", help="run one report over a folder of the feed's tables")
     report.add_argument("name", choices=sorted(REPORTS))
@@ -86,7 +87,7 @@ def main(argv: list[str] | None = None) -> None:
         # Either stream's end or failure ends the command, so neither is lost unnoticed.
         spark.streams.awaitAnyTermination()
     elif args.command == "feeder":
-        live.start_snapshot_feeder(spark, args.landed, args.topic, args.checkpoint).awaitTermination()
+        live.start_snapshot_feeder(spark, args.landed, args.topic, args.checkpoint, text=args.text).awaitTermination()
     elif args.command == "report":
         REPORTS[args.name](spark, args.tables).write.parquet(args.out)
 
