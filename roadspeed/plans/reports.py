@@ -174,7 +174,7 @@ SEGMENT = ["segment_id"]
 
 def class_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings whose class differs from the segment's previous reading."""
-    d = _distinct(spark, tables_dir, reused=True).select("segment_id", "last_update", "speed", "traffic")
+    d = _distinct(spark, tables_dir).select("segment_id", "last_update", "speed", "traffic").checkpoint()
     p = Q.previous_row(d, SEGMENT, "last_update", ["traffic"])
     changed = F.col("prev_traffic").isNotNull() & (F.col("prev_traffic") != F.col("traffic"))
     return p.where(changed).select(
@@ -184,7 +184,7 @@ def class_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def segment_update_gaps(spark: SparkSession, tables_dir: str, minutes: int = OUTAGE_MINUTES) -> DataFrame:
     """Gaps of more than ``minutes`` between a segment's consecutive readings."""
-    d = _distinct(spark, tables_dir, reused=True).select("segment_id", "last_update")
+    d = _distinct(spark, tables_dir).select("segment_id", "last_update").checkpoint()
     p = Q.previous_row(d, SEGMENT, "last_update", ["last_update"])
     gap = F.expr("timestampdiff(MICROSECOND, prev_last_update, last_update)") / 60_000_000.0
     out = p.where(F.col("prev_last_update").isNotNull()).select(
@@ -198,7 +198,7 @@ def segment_update_gaps(spark: SparkSession, tables_dir: str, minutes: int = OUT
 
 def congestion_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Maximal runs of consecutive heavy readings per segment."""
-    d = _distinct(spark, tables_dir, reused=True).select("segment_id", "last_update", "speed", "traffic")
+    d = _distinct(spark, tables_dir).select("segment_id", "last_update", "speed", "traffic").checkpoint()
     p = Q.previous_row(d, SEGMENT, "last_update", ["traffic"])
     heavy = F.col("traffic") == HEAVY
     starts = heavy & (F.col("prev_traffic").isNull() | (F.col("prev_traffic") != HEAVY))
@@ -226,7 +226,7 @@ def stuck_sensor_report(
     at least ``min_readings`` readings and spans at least ``min_minutes``.
     No-data and other negative speeds are not runs.
     """
-    d = _distinct(spark, tables_dir, reused=True).select("segment_id", "last_update", "speed")
+    d = _distinct(spark, tables_dir).select("segment_id", "last_update", "speed").checkpoint()
     p = Q.previous_row(d, SEGMENT, "last_update", ["speed"])
     starts = F.col("prev_speed").isNull() | (F.col("prev_speed") != F.col("speed"))
     runs = Q.running_max(p.withColumn("_start", F.when(starts, F.col("last_update"))), SEGMENT, "last_update",
@@ -325,7 +325,7 @@ def segment_attribute_history(spark: SparkSession, tables_dir: str) -> DataFrame
 
     The latest day's readings are merged into the stored history of the days before.
     """
-    d = _distinct(spark, tables_dir, reused=True).select("segment_id", "last_update", *ATTRIBUTES)
+    d = _distinct(spark, tables_dir).select("segment_id", "last_update", *ATTRIBUTES).checkpoint()
     latest_day = F.lit(d.agg(F.to_date(F.max("last_update"))).first()[0]).cast("date")
     out = run_dir(spark, "attribute_history")
     attribute_versions(d.where(F.to_date("last_update") < latest_day)).write.parquet(f"{out}/before")
