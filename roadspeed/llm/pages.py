@@ -19,13 +19,33 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.DOTALL | re.IGNORECASE)
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<svg(?:\s[^>]*)?/>|<(script|style|noscript|template|textarea|svg)(?=[\s/>]).*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.DOTALL | re.IGNORECASE)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 CONTAINERS = {"body", "article", "main", "section", "div", "td"}
-BLOCKS = {"address", "article", "blockquote", "br", "dd", "div", "dl", "dt", "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "li", "main", "ol", "p", "pre", "section", "table", "tbody", "td", "th", "thead", "tr", "ul"}
-FRAME = {"aside", "button", "dialog", "footer", "form", "head", "iframe", "menu", "nav", "select"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+VOID = {"br", "hr"}
+BLOCKS = HEADINGS | VOID | {"address", "article", "blockquote", "caption", "center", "dd", "details", "div", "dl", "dt", "fieldset", "figcaption", "figure", "header", "hgroup", "li", "main", "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"}
+FRAME = {"aside", "button", "dialog", "footer", "form", "head", "iframe", "menu", "nav", "select", "title"}
 FRAME_NAMES = re.compile(r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|nav\w*|newsletter|notice|popup|promo\w*|related|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.IGNORECASE)
-SLOT = "container string, pages long, vector long, chars long"
+#: Elements that matter; the others never hold blocks.
+FOLLOWED = BLOCKS | FRAME | CONTAINERS
+#: Elements of a page's head; any other opening tag ends it.
+METADATA = {"base", "basefont", "bgsound", "link", "meta", "title"}
+ROWS, CELLS = {"tbody", "tfoot", "thead", "tr"}, {"td", "th"}
+CELL_BOUNDS = CELLS | {"caption", "table"}
+ITEM_BOUNDS = FOLLOWED - {"address", "div", "p"}
+#: What an opening tag ends although its closing tag is missing, and the elements that shield what is around them.
+ENDED = {
+    "li": ({"li"}, ITEM_BOUNDS), "dd": ({"dd", "dt"}, ITEM_BOUNDS), "dt": ({"dd", "dt"}, ITEM_BOUNDS),
+    "td": (CELLS, {"table"}), "th": (CELLS, {"table"}), "tr": ({"caption", "tr"}, {"table"}),
+    **dict.fromkeys(("tbody", "tfoot", "thead"), (ROWS | {"caption"}, {"table"})), **dict.fromkeys(HEADINGS, (HEADINGS, FOLLOWED)),
+}
+ENDS_P = (BLOCKS | FRAME) - ROWS - CELLS - {"br", "button", "caption", "head", "iframe", "select", "title"}
+P_BOUNDS = CELL_BOUNDS | {"button"}
+#: What shields outer elements from a closing tag, where it isn't ``CELL_BOUNDS``.
+CLOSED = {"li": CELL_BOUNDS | {"ol", "ul"}, "body": set(), "head": set(), **dict.fromkeys(ROWS | CELLS | {"caption", "table"}, {"table"})}
+#: Tag, the keys of the open containers, and whether the element belongs to the frame.
+Element = tuple[str, tuple[str, ...], bool]
 
 
 def events(html: str) -> Iterator[tuple[str, str, str]]:
@@ -42,29 +62,59 @@ def events(html: str) -> Iterator[tuple[str, str, str]]:
         yield "text", html[at:], ""
 
 
+def _end(stack: list[Element], tags: set[str], bounds: set[str]) -> bool:
+    """Close the innermost open element of ``tags`` with all inside it, unless a bound shields it."""
+    for at in range(len(stack) - 1, -1, -1):
+        tag = stack[at][0]
+        if tag in tags:
+            del stack[at:]
+            return True
+        if tag in bounds:
+            break
+    return False
+
+
 def regions(html: str) -> Iterator[tuple[tuple[str, ...], str, str]]:
-    """The open containers, the kind of event and its text, outside the page's frame."""
-    stack: list[tuple[str, str]] = []
-    skipped, depth = "", 0
+    """The open containers, the kind of event and its text, outside the page's frame.
+
+    Elements end where HTML ends them: at their closing tag, at a sibling that
+    closes them implicitly, or with their parent.
+    """
+    stack: list[Element] = []
     for kind, value, names in events(html):
-        if skipped:
-            depth += (kind == "open" and value == skipped) - (kind == "close" and value == skipped)
-            skipped = skipped if depth else ""
-            continue
-        keys = tuple(key for _, key in stack)
+        top, keys, skipped = stack[-1] if stack else ("", (), False)
         if kind == "text":
-            yield keys, "text", value
+            if top == "head" and value.strip():
+                stack.pop()
+                keys, skipped = (), False
+            if not skipped:
+                yield keys, "text", value
+            continue
+        if (value not in FOLLOWED and top != "head") or (top == "title" and kind == "open" and value != "body"):
             continue
-        inside = any(tag in ("article", "main") for tag, _ in stack)
-        if kind == "open" and value != "body" and (value in FRAME or (value == "header" and not inside) or (value in BLOCKS and FRAME_NAMES.search(names))):
-            skipped, depth = value, 1
-        if value in BLOCKS or skipped:
+        if value in BLOCKS and not skipped:
             yield keys, "break", ""
-        if kind == "open" and value in CONTAINERS and not skipped:
-            stack.append((value, f"{value} {names}".strip()))
-        elif kind == "close" and any(tag == value for tag, _ in stack):
-            while stack.pop()[0] != value:
+        if kind == "close":
+            if value == top:
+                stack.pop()
+            elif value in FOLLOWED:
+                _end(stack, HEADINGS if value in HEADINGS else {value}, CLOSED.get(value, CELL_BOUNDS))
+            continue
+        if top in ("head", "title") and value not in METADATA:
+            _end(stack, {"head"}, set())
+        if value in ENDS_P:
+            _end(stack, {"p"}, P_BOUNDS)
+        if value in ENDED:
+            while _end(stack, *ENDED[value]):
                 pass
+        if value in VOID or value not in FOLLOWED:
+            continue
+        _, keys, skipped = stack[-1] if stack else ("", (), False)
+        if not skipped and value != "body":
+            skipped = value in FRAME or (value == "header" and not any(tag in ("article", "main") for tag, _, _ in stack)) or (names != "" and value in BLOCKS and FRAME_NAMES.search(names) is not None)
+            if skipped:
+                yield keys, "break", ""
+        stack.append((value, (*keys, f"{value} {names}".strip()) if value in CONTAINERS and not skipped else keys, skipped))
 
 
 def main_text(html: str, container: str | None) -> str:

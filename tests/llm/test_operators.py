@@ -146,6 +146,24 @@ def test_page_text_leaves_the_frame_out(spark):
     assert sorted(r["text"] for r in got) == sorted(["Title & more\nFirst bold text\nLast."] * 2 + ["", "just text", "One\nTwo"])
 
 
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("<article>One<hr class='footer'>Two<br class=ad>Three</article>", "One\nTwo\nThree"),
+        ("<article><p class='share'>Share<p>Story</article>", "Story"),
+        ("<article><div><p class='share'>Share</div>Story</article>", "Story"),
+        ("<ul><li class=ad>Buy<ul><li>this</ul>now<li>Story</ul>", "Story"),
+        ("<dl><dt class=ad>Buy<dd>Story</dl>", "Story"),
+        ("<table><tr class=ad><td>Buy<tr><td class=ad>Buy<td>Story</table>End", "Story\nEnd"),
+        ("<head><title>A <b> tag</title><body><p>Story", "Story"),
+        ("<head><meta charset=utf-8><p>Story", "Story"),
+        ("<p>One<svg class=x /><svg-icon></svg-icon> two", "One two"),
+    ],
+)
+def test_left_out_elements_end_where_html_ends_them(html, text):
+    assert pages.main_text(html, None) == text
+
+
 def test_toxicity_of_unseen_misspellings():
     # Made-up insult and filler words.
     rng = random.Random(1)
