@@ -66,6 +66,8 @@ CONDITIONS = (
     ("by", "by", "attribution"),
 )
 GRANT = "(?:licen[sc]ed|released|distributed|available|published|provided|covered|governed) (?:under|by) (?:the )?(?:terms of )?(?:the )?"
+#: Labels whose names are also those of their owners, so "published by MIT" isn't a grant, and of software, which always need the word "licence".
+OWNERS, SOFTWARE = {"apache", "bsd", "isc", "mit"}, {"postgresql", "python", "zlib"}
 
 
 @dataclass(frozen=True)
@@ -91,21 +93,28 @@ def rules() -> tuple[Rule, ...]:
         named += [(f"cc-{ending}", "cc by", f"cc {letters}", versions, ""), (f"cc-{ending}", "creative commons", f"creative commons {words}", versions, "")]
     for label, keyword, name, versions, word in named:
         licence, sure = (f"(?: {word})?", f" {word}") if word else ("(?: licen[sc]e)?", "")
+        granted = f"{GRANT}{name}{sure if label in SOFTWARE else licence}"
+        if label in OWNERS:
+            granted = f"(?![a-z]+ by (?:the )?(?:terms of )?(?:the )?{name}(?! licen[sc]e)){granted}"
         for version in versions:
             major, minor = version.split()
             number = f"(?: version| v)? ?v?{major}" + (f"(?: {minor})?" if minor == "0" else f" {minor}")
             full = label if label.startswith("cc") else f"{label}-{major}" + ("" if minor == "0" else f".{minor}")
-            made += [_rule(full, 90, keyword, f"{GRANT}{name}{licence}{number}"), _rule(full, 80, keyword, f"{name}{sure}{number}")]
+            made += [_rule(full, 90, keyword, f"{granted}{number}"), _rule(full, 80, keyword, f"{name}{sure}{number}")]
             if not label.startswith("cc"):
                 made.append(_rule(full, 100, "spdx", f"spdx license identifier {label.replace('-', ' ')} {major} {minor}(?: only| or later)?"))
-        made += [_rule(label, 60, keyword, f"{GRANT}{name}{licence}"), _rule(label, 50, keyword, f"{name}{sure}"), _rule(label, 85, "spdx", f"spdx license identifier {label.replace('-', ' ')}")]
+        made += [_rule(label, 60, keyword, granted), _rule(label, 50, keyword, f"{name}{sure}"), _rule(label, 85, "spdx", f"spdx license identifier {label.replace('-', ' ')}")]
     return tuple(sorted(made, key=lambda r: -r.priority))
 
 
+@cache
+def rules_by_keyword() -> dict[bytes, tuple[Rule, ...]]:
+    return {k: tuple(r for r in rules() if r.keyword == k) for k in dict.fromkeys(r.keyword for r in rules())}
+
+
 def detections(words: bytes) -> list[tuple[int, int, Rule]]:
     """Start, end and rule of each accepted detection in space-joined words with a space at either end."""
-    present = {k for k in {r.keyword for r in rules()} if k in words}
-    found = [(*m.span(), r) for r in rules() if r.keyword in present for m in r.pattern.finditer(words)]
+    found = [(*m.span(), r) for keyword, those in rules_by_keyword().items() if keyword in words for r in those for m in r.pattern.finditer(words)]
     taken: list[tuple[int, int, Rule]] = []
     reaching: list[tuple[int, Rule]] = []
     # In order of their starts, only detections that reach past a start can hold the one that begins there.
@@ -129,7 +138,7 @@ def scan(text: bytes) -> dict:
                 word += joined.count(b" ", before, at)
                 places.append(word)
                 before, at = at, joined.find(key, at + 1)
-    taken = detections(joined) if b"licen" in joined or b"spdx" in joined or b" cc" in joined or b"commons" in joined or b"public domain" in joined else []
+    taken = detections(joined)
     return {
         "n_words": len(words), "n_phrases": len(places), "first_word": min(places, default=None), "last_word": max(places, default=None),
         "phrase_labels": sorted(phrase_labels), "labels": sorted(phrase_labels | {r.label for *_, r in taken}), "score": max((r.priority for *_, r in taken), default=0) / 100,

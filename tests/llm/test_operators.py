@@ -139,6 +139,14 @@ def test_licence_rules_prefer_the_most_exact():
     assert len(licenses.rules()) > 200
 
 
+def test_grants_need_no_word_for_licence():
+    assert licenses.scan(b"Released under the GPL v3.")["labels"] == ["gpl-3"]
+    assert licenses.scan(b"It is distributed under the GNU GPL")["labels"] == ["gpl"]
+    assert licenses.scan(b"released under MIT")["labels"] == ["mit"]
+    for other in (b"published by MIT", b"provided by the Apache project", b"available under Python 2"):
+        assert licenses.scan(other)["labels"] == []
+
+
 def test_page_text_leaves_the_frame_out(spark):
     page = "<body><nav><a>Menu</a></nav><div class='ad'>Buy</div><article><h1>Title &amp; more</h1><p>First <b>bold\n text<br><p>Last.<div class='comments'>Me too</div></article><footer>End</footer><script>x='<p>'</script>"
     rows = [("http://a.example/1", page), ("http://a.example/2", page), (None, None), ("x", "just text"), ("http://b.example", "<p>One<p>Two")]
