@@ -21,7 +21,7 @@ WORD = re.compile(r"[^\W_]+")
 BUCKETS = 1 << 16
 SIZE = 4
 PASSAGE = 12
-#: Training texts at most, of each label; their first words by hash order are not cut.
+#: Distinct training texts at most, of each label; their first words by hash order are not cut.
 SAMPLE = 1500
 KEPT_WORDS = 1 << 18
 
@@ -108,11 +108,14 @@ class Scorer(dict):
 
 
 def learned(labelled: DataFrame) -> SubwordModel:
-    """Train on ``text`` and ``toxic`` of at most ``SAMPLE`` texts of each label, chosen by hash."""
+    """Train on ``text`` and ``toxic`` of at most ``SAMPLE`` distinct texts of each label, chosen by hash."""
+    texts = labelled.select(F.coalesce("text", F.lit("")).alias("text"), "toxic").withColumn("hash", F.xxhash64("text"))
     rows = []
     for label in (0, 1):
-        some = labelled.where(F.col("toxic") == label).orderBy(F.xxhash64("text"), "text").limit(SAMPLE)
-        rows += some.select(F.coalesce("text", F.lit("")).alias("text"), "toxic").collect()
+        some = texts.where(F.col("toxic") == label)
+        # Copies are dropped by hash first, so that only the chosen texts are shuffled.
+        lowest = some.select("hash").distinct().orderBy("hash").limit(SAMPLE)
+        rows += some.join(F.broadcast(lowest), "hash", "left_semi").distinct().orderBy("hash", "text").limit(SAMPLE).collect()
     return SubwordModel().train([r["text"] for r in rows], [r["toxic"] for r in rows])
 
 

@@ -184,3 +184,11 @@ def test_toxicity_of_unseen_misspellings():
     clean = " ".join(words(rng, 80, 300))
     assert scorer.score(f"{clean} blorgfacee") > 0.5 > scorer.score(clean)
     assert 0 <= scorer.score("") <= 1
+
+
+def test_training_texts_are_distinct(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SAMPLE", 20)
+    monkeypatch.setattr(toxicity.SubwordModel, "train", lambda self, texts, labels: (texts, labels))
+    rows = [(f"text {i}", i % 2) for i in range(40) for _ in range(1 + 50 * (i < 10))] + [(None, 0), ("", 0)]
+    texts, labels = toxicity.learned(spark.createDataFrame(rows, "text string, toxic int"))
+    assert len(set(texts)) == len(texts) == 40 and sum(labels) == 20
