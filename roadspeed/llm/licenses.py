@@ -2,7 +2,7 @@
 
 Texts are compared as lower-case words joined by spaces, so punctuation and
 line breaks never matter. Each rule is a regular expression for one way of
-naming one licence, tried only where its keyword occurs. Detections are taken
+naming one licence, or for a sentence of its text, tried only where its keyword occurs. Detections are taken
 by priority, and one inside a stretch that is already taken is dropped: "GNU
 General Public License, version 3" isn't also a licence without a version.
 """
@@ -66,6 +66,59 @@ CONDITIONS = (
     ("by", "by", "attribution"),
 )
 GRANT = "(?:licen[sc]ed|released|distributed|available|published|provided|covered|governed) (?:under|by) (?:the )?(?:terms of )?(?:the )?"
+BSD = "redistribution and use in source and binary forms with or without modification are permitted"
+COPY = "permission is hereby granted free of charge to any person"
+ENDORSE = "endorse or promote products derived from this software"
+ADVERTISE = "all advertising materials mentioning features or use of this software must display the following acknowledge?ment"
+
+
+def _until(stops: str) -> str:
+    """Up to 300 words, none of which begins one of the ``stops``."""
+    return f"(?:(?! (?:{stops})) [^ ]+){{0,300}}"
+
+
+#: Sentences that licence texts and notices are known by, which often don't name the licence: label, priority, keyword, words.
+SENTENCES = (
+    ("mit", 92, "free of charge", f"{COPY} obtaining a copy of this software and associated documentation files(?: the software)? to deal in the software without restriction"),
+    ("ncsa", 92, "free of charge", f"{COPY} obtaining a copy of this software and associated documentation files(?: the software)? to deal with the software without restriction"),
+    ("bsl-1", 92, "free of charge", f"{COPY} or organization obtaining a copy of the software and accompanying documentation covered by this license"),
+    ("ofl", 92, "free of charge", f"{COPY} obtaining a copy of the font software"),
+    ("json", 92, "good not evil", "the software shall be used for good not evil"),
+    ("bsd", 70, "source and binary forms", BSD),
+    ("bsd-2-clause", 92, "source and binary forms", f"{BSD}{_until(f'this software is provided|{ADVERTISE}|{ENDORSE}|the end user documentation|redistributions of any form')} this software is provided"),
+    ("bsd-3-clause", 92, "source and binary forms", f"{BSD}{_until(f'this software is provided|{ADVERTISE}|{ENDORSE}|the end user documentation|redistributions of any form')} {ENDORSE}"),
+    ("bsd-4-clause", 92, "source and binary forms", f"{BSD}{_until(f'this software is provided|{ADVERTISE}')} {ADVERTISE}"),
+    ("apache-1.1", 92, "source and binary forms", f"{BSD}{_until('this software is provided|the end user documentation')} the end user documentation included with the redistribution if any must include the following acknowledge?ment"),
+    ("isc", 92, "with or without fee", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice"),
+    ("0bsd", 92, "with or without fee", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted the software is provided"),
+    ("hpnd", 92, "is hereby granted", "permission to use copy modify(?: and)? distribute(?: and sell)? this software and its documentation for any purpose(?: and| is hereby granted) without fee"),
+    ("postgresql", 92, "without a written agreement", "permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+    ("zlib", 92, "held liable", "in no event will the authors? be held liable for any damages arising from the use of this software permission is granted to anyone to use this software for any purpose"),
+    ("apache-2", 92, "apache org licenses", "https? www apache org licenses license 2 0"),
+    ("apache-2", 92, "use reproduction and distribution", "terms and conditions for use reproduction and distribution 1 definitions license shall mean"),
+    ("gpl-1", 92, "free software foundation", "gnu general public license as published by the free software foundation (?:either )?version 1"),
+    ("gpl-2", 92, "free software foundation", "gnu general public license as published by the free software foundation (?:either )?version 2"),
+    ("gpl-3", 92, "free software foundation", "gnu general public license as published by the free software foundation (?:either )?version 3"),
+    ("lgpl-2", 92, "free software foundation", "gnu library general public license as published by the free software foundation (?:either )?version 2"),
+    ("lgpl-2.1", 92, "free software foundation", "gnu lesser general public license as published by the free software foundation (?:either )?version 2 1"),
+    ("lgpl-3", 92, "free software foundation", "gnu lesser general public license as published by the free software foundation (?:either )?version 3"),
+    ("agpl-3", 92, "free software foundation", "gnu affero general public license as published by the free software foundation (?:either )?version 3"),
+    ("gpl-2", 92, "take away your freedom", "the licenses for most software are designed to take away your freedom to share and change it by contrast the gnu general public license is intended"),
+    ("gpl-3", 92, "take away your freedom", "the licenses for most software and other practical works are designed to take away your freedom to share and change the works by contrast the gnu general public license is intended"),
+    ("lgpl", 92, "take away your freedom", "the licenses for most software are designed to take away your freedom to share and change it by contrast the gnu general public licenses are intended"),
+    ("agpl-3", 92, "take away your freedom", "the licenses for most software and other practical works are designed to take away your freedom to share and change the works by contrast our general public licenses are intended"),
+    ("lgpl-3", 92, "incorporates the terms", "this version of the gnu lesser general public license incorporates the terms and conditions of version 3 of the gnu general public license"),
+    ("gfdl", 92, "functional and useful document", "the purpose of this license is to make a manual textbook or other functional and useful document free"),
+    ("artistic", 92, "under which a package", "the intent of this document is to state the conditions under which a package may be copied"),
+    ("artistic-2", 92, "given free software package", "this license establishes the terms under which a given free software package may be copied modified distributed and or redistributed"),
+    ("unlicense", 92, "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("wtfpl", 92, "you just do what", "you just do what the fuck you want to"),
+    ("cc0", 92, "affirmer hereby", "affirmer hereby overtly fully permanently irrevocably and unconditionally waives abandons and surrenders"),
+    ("cc0", 92, "with this deed", "the person who associated a work with this deed has dedicated the work to the public domain"),
+    ("python", 92, "python software foundation", "this license agreement is between the python software foundation(?: psf)? and the individual or organization"),
+    ("beerware", 92, "retain this notice", "as long as you retain this notice you can do whatever you want with this stuff"),
+    ("fsfap", 92, "without royalty", "copying and distribution of this file with or without modification are permitted in any medium without royalty provided the copyright notice and this notice are preserved"),
+)
 #: Labels whose names are also those of their owners, so "published by MIT" isn't a grant, and of software, which always need the word "licence".
 OWNERS, SOFTWARE = {"apache", "bsd", "isc", "mit"}, {"postgresql", "python", "zlib"}
 
@@ -84,9 +137,10 @@ def _rule(label: str, priority: int, keyword: str, pattern: str) -> Rule:
 
 @cache
 def rules() -> tuple[Rule, ...]:
-    """Every way of naming every licence, with and without a version and a grant, most certain first."""
+    """The sentences of licence texts and every way of naming every licence, with and without a version and a grant, most certain first."""
     made = [_rule(label, 95, words, words) for words, label in PHRASES.items()]
     made.append(_rule("public-domain", 70, "public domain", "(?:dedicated to|released into|placed in|in) the public domain"))
+    made += [_rule(*sentence) for sentence in SENTENCES]
     named = [(label, key, name, versions, "licen[sc]e") for label, key, name, versions in FAMILIES]
     for ending, letters, words in CONDITIONS:
         versions = ("1 0", "2 0", "2 5", "3 0", "4 0")

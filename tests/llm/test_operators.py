@@ -147,6 +147,21 @@ def test_grants_need_no_word_for_licence():
         assert licenses.scan(other)["labels"] == []
 
 
+def test_licence_texts_without_a_name():
+    bsd = "Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that the following conditions are met: 1. Redistributions retain this. "
+    advert = "3. All advertising materials mentioning features or use of this software must display the following acknowledgement: X. "
+    names = "Neither the name of X nor the names of its contributors may be used to endorse or promote products derived from this software. "
+    end = "THIS SOFTWARE IS PROVIDED 'AS IS'"
+    texts = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction",
+        "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice",
+        "bsd": bsd, "bsd-2-clause": bsd + end, "bsd-3-clause": bsd + names + end, "bsd-4-clause": bsd + advert + names + end,
+        "gpl-3": "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or any later version",
+        "unlicense": "This is free and unencumbered software released into the public domain.",
+    }
+    assert {label: licenses.scan(text.encode())["labels"] for label, text in texts.items()} == {label: [label] for label in texts}
+
+
 def test_page_text_leaves_the_frame_out(spark):
     page = "<body><nav><a>Menu</a></nav><div class='ad'>Buy</div><article><h1>Title &amp; more</h1><p>First <b>bold\n text<br><p>Last.<div class='comments'>Me too</div></article><footer>End</footer><script>x='<p>'</script>"
     rows = [("http://a.example/1", page), ("http://a.example/2", page), (None, None), ("x", "just text"), ("http://b.example", "<p>One<p>Two")]
