@@ -15,6 +15,7 @@ from roadspeed.llm.licenses import licences
 from roadspeed.llm.pages import main_texts
 from roadspeed.llm.quality import judged, measured, vote_model
 from roadspeed.llm.repeats import without_repeats
+from roadspeed.llm.suffix_ranks import without_repeated_strings
 from roadspeed.llm.token_counts import token_counts
 from roadspeed.llm.toxicity import learned, toxicity
 from roadspeed.session import run_dir
@@ -97,3 +98,9 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = learned(docs.where(~held_out).join(labels, "doc_id"))
     d = docs.select("doc_id", held_out.alias("held_out"), toxicity(F.col("text"), model).alias("score"))
     return d.select("*", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def documents_without_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's bytes left after removing all strings of 400 bytes that occur anywhere else."""
+    d = without_repeated_strings(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return d.select("doc_id", "deduplicated.n_bytes", "deduplicated.n_removed", "deduplicated.n_spans", F.sha2("deduplicated.bytes", 256).alias("kept_sha256"))
