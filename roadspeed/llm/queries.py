@@ -18,6 +18,7 @@ from roadspeed.llm.repeats import without_repeats
 from roadspeed.llm.suffix_ranks import without_repeated_strings
 from roadspeed.llm.token_counts import token_counts
 from roadspeed.llm.toxicity import learned, toxicity
+from roadspeed.llm.whitening import whitened
 from roadspeed.session import run_dir
 from roadspeed.sources.tables import read_table
 
@@ -104,3 +105,10 @@ def documents_without_repeated_strings(spark: SparkSession, tables_dir: str) ->
     """Every document's bytes left after removing all strings of 400 bytes that occur anywhere else."""
     d = without_repeated_strings(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return d.select("doc_id", "deduplicated.n_bytes", "deduplicated.n_removed", "deduplicated.n_spans", F.sha2("deduplicated.bytes", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable embedding's values on the four leading components, one row each."""
+    d = whitened(read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding"), components=4)
+    d = d.select("vec_id", "n", "deviation", "identity_error", F.explode("whitened").alias("w"))
+    return d.select("vec_id", F.col("w.component").cast("int").alias("component"), "n", "deviation", F.col("w.value").alias("whitened"), "w.explained", "identity_error")
