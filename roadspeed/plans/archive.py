@@ -15,7 +15,9 @@ from roadspeed.operators import lines as L
 from roadspeed.operators import segments as S
 from roadspeed.plans import feed
 from roadspeed.session import run_dir
+from roadspeed.sinks.dated_files import write_daily_archives
 from roadspeed.sinks.tables import read_back, write_text
+from roadspeed.sources.messages import read_lines
 from roadspeed.sources.tables import ARCHIVE_LINES, read_table
 
 REPORT_AS_OF = feed.REPORT_AS_OF
@@ -29,7 +31,7 @@ def archive_data_lines(archive_lines: DataFrame) -> DataFrame:
     lines = archive_lines.select(
         F.col("source_file").alias("message_id"),
         F.col("file_ts").alias("publish_ts"),
-        F.col("line_no").cast("int").alias("line_no"),
+        "line_no",
         "line",
     )
     return L.skip_header(lines.where(F.col("line") != ""))
@@ -56,3 +58,16 @@ def archive_comment_text(spark: SparkSession, tables_dir: str, as_of=REPORT_AS_O
     out = run_dir(spark, "archive_text")
     write_text(S.format_text(kept_readings(spark, tables_dir, as_of)), f"{out}/comments")
     return spark.read.text(f"{out}/comments")
+
+
+def bulk_archive_to_table(spark: SparkSession, tables_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
+    """Write the archive as one text file per day and load the files into a fresh segment table.
+
+    A day's file stands for one message: of the copies of a reading in it the
+    first line counts. Files are read in splits, so they may be of any size.
+    """
+    out = run_dir(spark, "bulk_archive")
+    write_daily_archives(read_table(spark, tables_dir, ARCHIVE_LINES), f"{out}/days")
+    lines = archive_data_lines(read_lines(spark, f"{out}/days/*/*.txt"))
+    feed.run_job_on_lines(lines, f"{out}/segment_readings", f"{out}/rejects", as_of)
+    return read_back(spark, f"{out}/segment_readings")

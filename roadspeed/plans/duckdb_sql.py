@@ -447,3 +447,14 @@ STUCK_SENSORS_SQL = _PREFIX + (
     "WHERE speed >= 0 GROUP BY segment_id, grp "
     "HAVING count(*) >= 6 AND (epoch_us(max(last_update)) - epoch_us(min(last_update))) >= 300000000"
 )
+
+# A day's archive as one file: its lines in order, all published at the day's last file time.
+_DAY_LINES = """
+data_lines AS (
+  SELECT CAST(file_ts AS DATE) AS message_id, max(file_ts) OVER (PARTITION BY CAST(file_ts AS DATE)) AS publish_ts,
+         publish_ts AS arrival_ts, line,
+         row_number() OVER (PARTITION BY CAST(file_ts AS DATE) ORDER BY file_ts, source_file, line_no) AS line_no
+  FROM archive_lines
+  QUALIFY line <> '' AND NOT starts_with(line, '"_comments"')
+)"""
+DAILY_ARCHIVE_ROWS_SQL = "WITH" + _DAY_LINES + "," + _FIELDS + "," + _READINGS + f" SELECT {_TABLE_COLS} FROM deduped"

@@ -361,3 +361,21 @@ def start_snapshot_feeder(
     records = messages.select(F.col("payload").alias("value")).writeStream.format("kafka")
     records = records.option("kafka.bootstrap.servers", kafka_servers).option("topic", topic)
     return records.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+def start_download_feeder(
+    spark: SparkSession, landed: str, topic: str, checkpoint: str, max_files_per_trigger: int | None = None, trigger: dict | None = None
+) -> StreamingQuery:
+    """Publish every text download under ``landed`` once, in the order of their fetch times.
+
+    The downloads lie as :func:`roadspeed.sinks.dated_files.land_downloads`
+    leaves them. A message carries its download's path as id and its fetch time as
+    publish and arrival time.
+    """
+    reader = spark.readStream.schema("value string, fetched long, path string")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    content = F.when(F.col("value") != "\n", F.col("value")).otherwise("").alias("content")
+    files = reader.text(landed, wholetext=True).select("path", F.timestamp_micros("fetched").alias("fetched_ts"), content)
+    messages = snapshots_to_messages(files).select(F.col("path").alias("message_id"), "publish_ts", "payload", F.col("publish_ts").alias("arrival_ts"))
+    return _file_sink(messages, topic, checkpoint, trigger or {"availableNow": True}).start()

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadspeed.session import run_dir
-from roadspeed.sources.tables import FEED_MESSAGES, read_table
+from roadspeed.sinks.dated_files import date_files, land_downloads
+from roadspeed.sources.tables import FEED_MESSAGES, SNAPSHOT_FILES, read_table
 from roadspeed.streaming import live
 
 END_OF_RECORDING = "end-of-recording"
@@ -26,12 +27,7 @@ def replay(messages: DataFrame, topic: str) -> str:
     """
     arrivals = messages.select(*MESSAGE_COLUMNS, F.unix_micros("arrival_ts").alias("arrival"))
     arrivals.repartition("arrival").write.mode("append").partitionBy("arrival").parquet(topic)
-    spark = messages.sparkSession
-    files = spark._jvm.org.apache.hadoop.fs.Path(f"{topic}/arrival=*/*.parquet")
-    fs = files.getFileSystem(spark._jsc.hadoopConfiguration())
-    for file in fs.globStatus(files):
-        arrival = int(file.getPath().getParent().getName().split("=")[1])
-        fs.setTimes(file.getPath(), arrival // 1000, -1)
+    date_files(messages.sparkSession, f"{topic}/arrival=*/*.parquet", "arrival")
     return f"{topic}/arrival=*"
 
 
@@ -54,10 +50,10 @@ def _closed(messages: DataFrame) -> DataFrame:
     return messages.unionByName(closing_message(messages))
 
 
-def _run_live_job(spark: SparkSession, topic: str, out: str) -> None:
+def run_live_job(spark: SparkSession, topic: str, out: str, files_at_once: int | None = 1) -> None:
     """The table stream and, beside it, the quarantine of rejected lines."""
     rejects = live.start_reject_stream(spark, topic, f"{out}/rejects", f"{out}/rejects_checkpoint")
-    table = live.start_segment_stream(spark, topic, f"{out}/segment_readings", f"{out}/checkpoint", max_files_per_trigger=1)
+    table = live.start_segment_stream(spark, topic, f"{out}/segment_readings", f"{out}/checkpoint", max_files_per_trigger=files_at_once)
     table.awaitTermination()
     rejects.awaitTermination()
 
@@ -65,7 +61,7 @@ def _run_live_job(spark: SparkSession, topic: str, out: str) -> None:
 def segment_stream_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The live job over the whole recording: the rows of the segment table."""
     out = run_dir(spark, "stream")
-    _run_live_job(spark, replay(_closed(_recording(spark, tables_dir)), f"{out}/topic"), out)
+    run_live_job(spark, replay(_closed(_recording(spark, tables_dir)), f"{out}/topic"), out)
     return spark.read.parquet(f"{out}/segment_readings")
 
 
@@ -75,7 +71,7 @@ def resume_segment_stream(spark: SparkSession, tables_dir: str, stop_at: str = "
     before = F.col("arrival_ts") < F.lit(stop_at).cast("timestamp")
     for part in (messages.where(before), messages.where(~before)):
         if not part.isEmpty():
-            _run_live_job(spark, replay(part, f"{out}/topic"), out)
+            run_live_job(spark, replay(part, f"{out}/topic"), out)
     return spark.read.parquet(f"{out}/segment_readings")
 
 
@@ -109,3 +105,28 @@ def stream_late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     topic = replay(_recording(spark, tables_dir), f"{out}/topic")
     live.start_late_message_log(spark, topic, f"{out}/late", f"{out}/checkpoint", max_files_per_trigger=1).awaitTermination()
     return spark.read.parquet(f"{out}/late").drop("batch")
+
+
+def run_live_chain(spark: SparkSession, landed: str, out: str, files_at_once: int = 1000) -> None:
+    """Publish the downloads landed so far and bring the segment table up to date with them.
+
+    Downloads are published in the order of their fetch times and the live job
+    takes whole batches of them, so none comes late, wherever either job stopped before.
+    """
+    live.start_download_feeder(spark, landed, f"{out}/topic", f"{out}/feeder_checkpoint", files_at_once).awaitTermination()
+    run_live_job(spark, f"{out}/topic", out, files_at_once=None)
+
+
+def closing_download(files: DataFrame) -> DataFrame:
+    """An empty download long after the others, which closes the windows still open at the end."""
+    last = files.agg(F.max("fetched_ts").alias("last")).where("last is not null")
+    return last.select(F.lit(END_OF_RECORDING).alias("path"), (F.col("last") + F.expr("interval 1 day")).alias("fetched_ts"), F.lit("").alias("content"))
+
+
+def landed_files_to_live_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole live chain, from landed text downloads over the topic to the rows of the segment table."""
+    out = run_dir(spark, "live_chain")
+    files = read_table(spark, tables_dir, SNAPSHOT_FILES).select("path", "fetched_ts", "content")
+    land_downloads(files.unionByName(closing_download(files)), f"{out}/landed")
+    run_live_chain(spark, f"{out}/landed", out)
+    return spark.read.parquet(f"{out}/segment_readings")

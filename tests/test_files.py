@@ -2,6 +2,7 @@
 
 import glob
 import os
+from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
@@ -131,3 +132,38 @@ def test_health_counts_the_least_payload_of_copies_that_arrive_together(spark, s
     least = min(good, bad)
     assert (got["1"]["copies"], got["1"]["lines"], got["1"]["parsed"]) == (3, 2 if least == good else 3, int(least == good))
     assert (got["2"]["copies"], got["2"]["lines"], got["2"]["data_lines"]) == (2, 0, 0)
+
+
+def test_landed_downloads_hold_their_content(spark, scratch):
+    from roadspeed.sinks.dated_files import land_downloads
+
+    # Made-up downloads: CRLF, cut off, empty, missing.
+    texts = {"/in/a b.csv": "x\r\ny\r\n", "/in/b.csv": 'x\n"cut off é', "/in/c.csv": "", "/in/d.csv": None}
+    rows = [(p, datetime(2026, 3, 2, 0, i, 0, 7, tzinfo=timezone.utc), t) for i, (p, t) in enumerate(texts.items())]
+    land_downloads(spark.createDataFrame(rows, "path string, fetched_ts timestamp, content string"), f"{scratch}/landed")
+    found = spark.read.text(f"{scratch}/landed", wholetext=True).collect()
+    assert {r["path"]: r["value"] for r in found} == {p: t or "\n" for p, t in texts.items()}
+
+
+def test_a_days_archive_is_one_file_read_in_splits(spark, scratch):
+    from roadspeed.sinks.dated_files import write_daily_archives
+
+    # Made-up archive: two snapshots on one day, one of them listed twice, and one on the next day.
+    day = datetime(2026, 3, 2, 12, 0, 0, tzinfo=timezone.utc)
+    files = [("b", day, [line(speed='"1"'), ""]), ("c", day.replace(hour=13), [HEADER, line(speed='"2"'), line(speed='"3"', segment_id='"2"')])]
+    files += [files[0], ("d", day.replace(day=3), [line(speed='"4"'), "too short"])]
+    rows = [(name, ts, i, text) for name, ts, lines in files for i, text in enumerate(lines)]
+    write_daily_archives(spark.createDataFrame(rows, "source_file string, file_ts timestamp, line_no int, line string"), f"{scratch}/days")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        assert spark.read.text(f"{scratch}/days/*/*.txt").rdd.getNumPartitions() > 4
+        feed.run_job_on_lines(archive.archive_data_lines(read_lines(spark, f"{scratch}/days/*/*.txt")), f"{scratch}/table", f"{scratch}/rejects", "2018-04-15 00:00:00")
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    table, rejects = spark.read.parquet(f"{scratch}/table"), spark.read.parquet(f"{scratch}/rejects")
+    # The first line of a day's file wins, and the next day's file is a window of its own.
+    assert sorted((r["segmentId"], r["speed"]) for r in table.collect()) == [(1, 1), (1, 4), (2, 3)]
+    assert [(r["line"], r["reason"]) for r in rejects.collect()] == [("too short", "too_few_fields")]

@@ -6,8 +6,10 @@ from datetime import datetime, timedelta, timezone
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from roadspeed.plans import snapshots
+from roadspeed.sinks.dated_files import land_downloads
 from roadspeed.streaming import duckdb_sql, live, recorded
 
 from tests.compare import diff
@@ -182,3 +184,24 @@ def test_snapshot_table_of_several_parts_is_published(spark, tiny, scratch):
 ])
 def test_recordings_match_duckdb(spark, tiny, query, sql):
     assert diff(query(spark, tiny), tiny, sql, ignore=("processingTime",))[:2] == (0, 0)
+
+
+def test_live_chain_stopped_and_restarted_changes_no_row(spark, scratch):
+    # Made-up downloads a few minutes apart; repeats within a minute, and one reading again later.
+    readings = [(0, "b", 5), (0, "a", 6), (20, "c", 7), (400, "d", 5), (900, "e", 8)]
+    files = [(f"/in/{name}", T0 + timedelta(seconds=sec), HEADER + "\r\n" + line(speed=f'"{speed}"') + "\r\nbad") for sec, name, speed in readings]
+    files += [("/in/empty", T0 + timedelta(seconds=950), "")]
+    df = spark.createDataFrame(files, "path string, fetched_ts timestamp, content string")
+    closed = df.unionByName(recorded.closing_download(df))
+    results = []
+    for name, cuts in (("once", []), ("twice", [30, 800])):
+        out = f"{scratch}/{name}"
+        edges = [-1, *cuts, 10**6]
+        for low, high in zip(edges, edges[1:]):
+            after = F.unix_seconds("fetched_ts") - int(T0.timestamp())
+            land_downloads(closed.where((after > low) & (after <= high)), f"{out}/landed")
+            recorded.run_live_chain(spark, f"{out}/landed", out, files_at_once=2)
+        table, rejects = spark.read.parquet(f"{out}/segment_readings"), spark.read.parquet(f"{out}/rejects")
+        results.append((sorted(r["speed"] for r in table.collect()), rejects.count(), spark.read.parquet(f"{out}/topic").count()))
+    # Of the first minute's copies the first by fetch time and path is written.
+    assert results == [([5, 6, 8], 5, 7)] * 2
