@@ -106,7 +106,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     which is NULL for a good reading. Filtering on ``reason`` gives the
     readings or the rejects from the same expressions.
     """
-    df = cleaned_fields(lines)
+    return typed_fields(cleaned_fields(lines), lines.columns)
+
+
+def typed_fields(df: DataFrame, keep: list[str]) -> DataFrame:
+    """The second half of :func:`parse_lines`, for lines already cut into ``field_count`` and ``_f0`` .. ``_f13``."""
     typed = {}
     for name in TEXT_FIELDS:
         typed[name] = _f(name)
@@ -117,7 +121,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         typed[name] = parse_real(_f(name), "float")
     for name in DOUBLE_FIELDS:
         typed[name] = parse_real(_f(name), "double")
-    df = computed_once(df, [*lines.columns, "field_count"], [typed[n].alias(n) for n in FIELDS])
+    df = computed_once(df, [*keep, "field_count"], [typed[n].alias(n) for n in FIELDS])
     bad_number = F.lit(False)
     for name in NUMBER_FIELDS:
         bad_number = bad_number | F.col(name).isNull()

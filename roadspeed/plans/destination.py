@@ -11,7 +11,7 @@ from roadspeed.operators import windows as W
 from roadspeed.operators.specs import FieldSpec, project_fields, schema_rows, specs_of_target, table_schema
 from roadspeed.plans import feed
 from roadspeed.session import run_dir
-from roadspeed.sinks.tables import append_table, conform, default_table_name, read_back, write_by_day
+from roadspeed.sinks.tables import append_table, conform, default_table_name, read_back, replace_table, write_by_day
 from roadspeed.sources.tables import SINK_FIELDS, WRITTEN_SEGMENTS, read_table
 
 REPORT_AS_OF = feed.REPORT_AS_OF
@@ -144,6 +144,22 @@ def merge_new_readings(spark: SparkSession, tables_dir: str, as_of=REPORT_AS_OF)
     return read_back(spark, table)
 
 
+def each_reading_once(table: DataFrame) -> DataFrame:
+    """One row per reading: rows that differ only in when they were written become the first written.
+
+    NULLs equal each other, text counts exactly and numbers by value.
+    """
+    return table.groupBy(*VALUE_COLUMNS).agg(F.min("processingTime").alias("processingTime")).select(*TABLE_COLUMNS)
+
+
+def compact_segment_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The destination table after its content is replaced by each reading once."""
+    table = f"{run_dir(spark, 'compact')}/segment_readings"
+    seed_destination(spark, tables_dir, table, feed.SEGMENT_SCHEMA)
+    replace_table(each_reading_once(read_back(spark, table)), table)
+    return read_back(spark, table)
+
+
 # --- late panes ----------------------------------------------------------------------
 
 

@@ -458,3 +458,22 @@ data_lines AS (
   QUALIFY line <> '' AND NOT starts_with(line, '"_comments"')
 )"""
 DAILY_ARCHIVE_ROWS_SQL = "WITH" + _DAY_LINES + "," + _FIELDS + "," + _READINGS + f" SELECT {_TABLE_COLS} FROM deduped"
+
+SPEED_SERIES_SQL = _PREFIX + (
+    ", followed AS (SELECT segment_id, last_update, speed, "
+    "lead(last_update) OVER (PARTITION BY segment_id ORDER BY last_update) AS next_update FROM distinct_readings), "
+    "marked AS (SELECT *, unnest(generate_series(time_bucket(INTERVAL 5 MINUTE, last_update + INTERVAL 299999999 MICROSECOND), "
+    "last_update + INTERVAL 30 MINUTE, INTERVAL 5 MINUTE)) AS mark FROM followed WHERE speed >= 0) "
+    "SELECT segment_id, mark, speed, (epoch_us(mark) - epoch_us(last_update)) / 1e6 AS age_seconds "
+    "FROM marked WHERE next_update IS NULL OR mark < next_update"
+)
+TRAVEL_TIME_SQL = _PREFIX + (
+    ", hours AS (SELECT segment_id, date_trunc('hour', last_update) AS hour, count(*) AS readings, "
+    "avg(CAST(length AS DOUBLE)) AS avg_length, avg(speed) AS avg_speed FROM distinct_readings "
+    "WHERE speed >= 0 AND length > 0 AND isfinite(length) GROUP BY ALL) "
+    "SELECT *, CASE WHEN avg_speed > 0 THEN 60 * avg_length / avg_speed END AS travel_minutes FROM hours"
+)
+COMPACTED_TABLE_SQL = (
+    "SELECT segmentId, direction, fromStreet, lastUpdate, startLatitude, endLatitude, endLongitude, streetHeading, toStreet, "
+    "speed, traffic, comments, startLongitude, street, min(processingTime) AS processingTime FROM written_segments GROUP BY ALL"
+)

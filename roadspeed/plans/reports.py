@@ -587,3 +587,40 @@ def feed_archive_reconcile(spark: SparkSession, tables_dir: str, as_of=REPORT_AS
         F.count_if((F.col("f") == 1) & (F.col("a") == 0)).alias("feed_only"),
         F.count_if((F.col("f") == 0) & (F.col("a") == 1)).alias("archive_only"),
     )
+
+
+def speed_series(distinct_readings: DataFrame, minutes: int = 5, max_age_minutes: int = 30) -> DataFrame:
+    """Each segment's last known speed at every whole multiple of ``minutes`` past the hour.
+
+    A reading fills the marks from its update up to the next one, at most
+    ``max_age_minutes`` long, so a reading yields a few rows and no segment's readings
+    meet in one task. One with a negative speed means no data: its marks stay empty.
+    ``minutes`` must divide an hour.
+    """
+    if 60 % minutes:
+        raise ValueError("minutes must divide an hour")
+    rows = Q.previous_row(distinct_readings, SEGMENT, "last_update", ["last_update"], prefix="next_", reverse=True)
+    step, past_hour = minutes * 60, F.minute("last_update") * 60 + F.expr("extract(SECOND FROM last_update)")
+    first, last = F.ceil(past_hour / step).cast("int"), F.floor((past_hour + max_age_minutes * 60) / step).cast("int")
+    marked = rows.where("speed >= 0").select("*", past_hour.alias("_past"), F.explode(F.when(first <= last, F.sequence(first, last))).alias("_number"))
+    after = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), (F.col("_number") * step).cast("decimal(18,6)"))
+    series = marked.withColumn("mark", hour_of("last_update") + after).where("next_last_update is null or mark < next_last_update")
+    return series.select("segment_id", "mark", "speed", (F.col("_number") * step - F.col("_past")).cast("double").alias("age_seconds"))
+
+
+def regular_speed_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A regular 5-minute speed series per segment, as charts and forecasts need it."""
+    return speed_series(_distinct(spark, tables_dir).select("segment_id", "last_update", "speed").checkpoint())
+
+
+def segment_travel_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes to travel each segment in each hour, from its mean length in miles and speed in miles per hour.
+
+    Standing traffic (speed 0) lengthens the time; readings without data or a
+    usable length are left out. There is no time where the mean speed is 0.
+    """
+    d = _distinct(spark, tables_dir).where((F.col("speed") >= 0) & (F.col("length") > 0) & (F.col("length") < float("inf")))
+    hours = d.groupBy("segment_id", hour_of("last_update").alias("hour")).agg(
+        F.count(F.lit(1)).alias("readings"), F.avg("length").alias("avg_length"), F.avg("speed").alias("avg_speed")
+    )
+    return hours.withColumn("travel_minutes", F.when(F.col("avg_speed") > 0, 60 * F.col("avg_length") / F.col("avg_speed")))

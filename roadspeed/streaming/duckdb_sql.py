@@ -60,3 +60,13 @@ LATE_MESSAGES_SQL = (
     "WITH" + _WATERMARKS + " SELECT message_id, publish_ts, arrival_ts, window_end, watermark FROM judged "
     "WHERE watermark IS NOT NULL AND window_end <= watermark"
 )
+STREAM_ALERTS_SQL = (
+    _accepted_prefix().rstrip()
+    + _FIRST_ARRIVAL
+    + ", taken AS (SELECT *, max(last_update) OVER (PARTITION BY segment_id ORDER BY arrival_ts, message_id, last_update "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest FROM kept), "
+    "moving AS (SELECT *, lag(traffic, 1, 'free') OVER (PARTITION BY segment_id ORDER BY last_update) AS traffic_before "
+    "FROM taken WHERE latest IS NULL OR last_update > latest) "
+    "SELECT segment_id, last_update, CASE traffic WHEN 'heavy' THEN 'raised' ELSE 'cleared' END AS event, speed, street, arrival_ts "
+    "FROM moving WHERE (traffic = 'heavy') <> (traffic_before = 'heavy')"
+)

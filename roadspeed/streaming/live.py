@@ -20,11 +20,12 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
+from roadspeed.functions import HEAVY
 from roadspeed.operators import lines as L
 from roadspeed.operators import parse as P
 from roadspeed.operators import segments as S
@@ -379,3 +380,67 @@ def start_download_feeder(
     files = reader.text(landed, wholetext=True).select("path", F.timestamp_micros("fetched").alias("fetched_ts"), content)
     messages = snapshots_to_messages(files).select(F.col("path").alias("message_id"), "publish_ts", "payload", F.col("publish_ts").alias("arrival_ts"))
     return _file_sink(messages, topic, checkpoint, trigger or {"availableNow": True}).start()
+
+
+def congestion_events(readings: DataFrame) -> DataFrame:
+    """Mark where a segment turns heavy (``raised``) and where it clears (``cleared``).
+
+    Readings count in order of arrival, and only if their update is later than that
+    of all before; delayed and repeated ones change nothing. ``heavy`` is what a
+    counted reading says, ``latest`` marks each segment's last. A row without an
+    arrival time is what was known before and comes first.
+    """
+    taken = Window.partitionBy("segment_id").orderBy("arrival_ts", "message_id", "last_update", "line_no")
+    before = F.max("last_update").over(taken.rowsBetween(Window.unboundedPreceding, -1))
+    counted = readings.withColumn("_before", before).where("_before is null or last_update > _before").drop("_before")
+    was_heavy = F.lag("heavy", 1, False).over(taken)
+    event = F.when(F.col("arrival_ts").isNotNull() & (F.col("heavy") != was_heavy), F.when(F.col("heavy"), "raised").otherwise("cleared"))
+    return counted.select("*", event.alias("event"), F.lead("heavy").over(taken).isNull().alias("latest"))
+
+
+ALERT_COLUMNS = ["segment_id", "last_update", "event", "speed", "street", "arrival_ts"]
+
+
+def start_congestion_alerts(
+    spark: SparkSession,
+    topic: str,
+    alerts: str,
+    checkpoint: str,
+    as_of=REPORT_AS_OF,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+    kafka_servers: str | None = None,
+) -> StreamingQuery:
+    """Report when a segment turns heavy and when it clears, as accepted readings arrive.
+
+    What is carried from one micro-batch to the next is one row per segment, kept
+    beside the checkpoint in two versions: a batch reads the one its predecessor
+    wrote and overwrites the older. Its events go to a folder of its own, so a batch
+    that is run again after a failure repeats none. A segment's readings of one
+    batch pass through one task; ``max_files_per_trigger`` bounds a backlog.
+    """
+    messages = read_messages(spark, topic, max_files_per_trigger, kafka_servers)
+    # The streaming dedup lets readings through at once and drops the late ones.
+    accepted = accepted_readings(messages, as_of).dropDuplicates(["window", "segment_id", "last_update", "message_id", "line_no"])
+    heavy = (S.traffic_level("speed") == HEAVY).alias("heavy")
+    rows = accepted.select("segment_id", "last_update", heavy, "speed", "street", "arrival_ts", "message_id", "line_no")
+    state = f"{checkpoint}/latest_readings"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark_ = batch.sparkSession
+        if batch_id > 0:
+            known = spark_.read.parquet(_version_dir(state, batch_id - 1)).where("latest").select("segment_id", "last_update", "heavy")
+            batch = batch.unionByName(known, allowMissingColumns=True)
+        marked = congestion_events(batch).where("event is not null or latest")
+        marked.write.mode("overwrite").parquet(_version_dir(state, batch_id))
+        events = spark_.read.parquet(_version_dir(state, batch_id)).where("event is not null")
+        events.select(*ALERT_COLUMNS).write.mode("overwrite").parquet(_batch_dir(alerts, batch_id))
+
+    with current_watermark_for_late_rows(spark):
+        return (
+            rows.writeStream.outputMode("append")
+            .foreachBatch(write)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True}))
+            .start()
+        )

@@ -130,3 +130,11 @@ def landed_files_to_live_table(spark: SparkSession, tables_dir: str) -> DataFram
     land_downloads(files.unionByName(closing_download(files)), f"{out}/landed")
     run_live_chain(spark, f"{out}/landed", out)
     return spark.read.parquet(f"{out}/segment_readings")
+
+
+def stream_congestion_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every alert raised and cleared while the recording plays."""
+    out = run_dir(spark, "stream_alerts")
+    topic = replay(_recording(spark, tables_dir), f"{out}/topic")
+    live.start_congestion_alerts(spark, topic, f"{out}/alerts", f"{out}/checkpoint", max_files_per_trigger=1).awaitTermination()
+    return spark.read.parquet(f"{out}/alerts").drop("batch")

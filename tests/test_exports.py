@@ -1,6 +1,10 @@
 """Header CSV exports on the stored tables against a plain-Python reading of the same rules."""
 
-from roadspeed.plans import destination, exports
+from datetime import datetime, timezone
+
+from roadspeed.plans import destination, exports, feed
+
+from tests.helpers import line, messages
 
 BLANKS = "".join(chr(c) for c in range(0x21))
 
@@ -59,3 +63,24 @@ def test_schema_rows_of_stored_specs(spark, small):
     assert [x for x in seg if x[1] == "comments"][0][3] is True
     refused = {r["target"]: r["reason"] for r in destination.refused_targets(spark, small).collect()}
     assert refused.get("segment_speeds") == "repeated_name"
+
+
+def test_import_completes_refuses_and_counts_once(spark, scratch):
+    # Made-up exports against a feed that knows segment 1 only.
+    time = "2018-04-14 19:50:19"
+    files = [
+        ("b", 1, f"segment_id,speed,last_update,street\n1,5,{time}.5,\"\"\n1,6,{time}.5,later line\n2,5,{time}.0,unknown\n"),
+        ("a", 2, f"speed,segment_id,last_update\n7,1,{time}.5\n8,1,{time}.6\n-2,1,{time}.0\n1,1,\nx,1,{time}.0\n-1,1,2018-04-01 00:00:00.0"),
+    ]
+    rows = [(path, datetime(2018, 4, 14, hour, tzinfo=timezone.utc), text) for path, hour, text in files]
+    latest = feed.distinct_readings(feed.valid(messages(spark, [line(speed='"30"')]), "2018-04-15 00:00:00"))
+    exports.run_import(spark.createDataFrame(rows, "path string, modified_ts timestamp, content string"), latest, f"{scratch}/table", f"{scratch}/rejects", "2018-04-15 00:00:00")
+    found = spark.read.parquet(f"{scratch}/table").collect()
+    # An empty street is a value; an absent one comes from the feed, as do coordinates.
+    assert sorted((r["segmentId"], r["speed"], r["street"], r["direction"], r["startLatitude"], r["comments"]) for r in found) == [
+        (1, 5, "", "EB", 41.79, None), (1, 8, "Main", "EB", 41.79, None)
+    ]
+    refused = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/rejects").collect())
+    assert refused == [
+        ("a", 3, "unset_speed"), ("a", 4, "short_record"), ("a", 5, "null_required:speed"), ("b", 3, "unknown_segment")
+    ]

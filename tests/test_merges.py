@@ -1,10 +1,15 @@
 """Merges into the destination: reruns change nothing."""
 
+import uuid
+from datetime import datetime
+
+import pytest
 from pyspark.sql import functions as F
 
 from roadspeed.operators import segments as S
 from roadspeed.operators import windows as W
 from roadspeed.plans import destination, feed
+from roadspeed.sinks import tables
 from roadspeed.sources.tables import read_table
 
 from tests.compare import normalized
@@ -30,3 +35,28 @@ def test_insert_new_rows_twice_inserts_nothing(spark, small):
     d = feed.distinct_readings(feed.valid(feed._messages(spark, small)))
     shaped = d.select(*S.segment_columns())
     assert destination.new_rows(shaped, table).count() == 0
+
+
+def made_up_table(spark):
+    row = {f.name: None for f in feed.SEGMENT_SCHEMA}
+    text = {c: "x" for c in ("direction", "fromStreet", "streetHeading", "toStreet", "street", "traffic")}
+    row |= text | {c: 1.0 for c in ("startLatitude", "endLatitude", "endLongitude", "startLongitude")} | {"segmentId": 1, "speed": 5}
+    day = lambda d: datetime(2026, 3, d)
+    changes = [(None, 3), (None, 2), ("", 4), ("", 4), ("a", 5)]
+    return spark.createDataFrame([row | {"comments": c, "lastUpdate": day(1), "processingTime": day(d)} for c, d in changes], feed.SEGMENT_SCHEMA)
+
+
+@pytest.mark.parametrize("catalog", [False, True])
+def test_compacting_keeps_each_reading_once(spark, scratch, catalog):
+    table = f"compacted_{uuid.uuid4().hex}" if catalog else f"{scratch}/table"
+    tables.append_table(made_up_table(spark), table, feed.SEGMENT_SCHEMA)
+    for _ in range(2):
+        old = tables.replace_table(destination.each_reading_once(tables.read_back(spark, table)), table)
+        rows = tables.read_back(spark, table).collect()
+        assert sorted((r["comments"] or "-", r["processingTime"].day) for r in rows if r["comments"] != "") == [("-", 2), ("a", 5)]
+        assert len(rows) == 3
+    assert spark.read.parquet(old).count() == 3
+    # A run that fails leaves the table as it was.
+    with pytest.raises(Exception, match="made to fail"):
+        tables.replace_table(tables.read_back(spark, table).withColumn("speed", F.raise_error(F.lit("made to fail")).cast("long")), table)
+    assert tables.read_back(spark, table).count() == 3

@@ -181,6 +181,7 @@ def test_snapshot_table_of_several_parts_is_published(spark, tiny, scratch):
     (recorded.segment_stream_to_table, duckdb_sql.STREAM_TABLE_SQL),
     (recorded.stream_segment_status, duckdb_sql.STREAM_STATUS_SQL),
     (recorded.stream_late_messages, duckdb_sql.LATE_MESSAGES_SQL),
+    (recorded.stream_congestion_alerts, duckdb_sql.STREAM_ALERTS_SQL),
 ])
 def test_recordings_match_duckdb(spark, tiny, query, sql):
     assert diff(query(spark, tiny), tiny, sql, ignore=("processingTime",))[:2] == (0, 0)
@@ -205,3 +206,19 @@ def test_live_chain_stopped_and_restarted_changes_no_row(spark, scratch):
         results.append((sorted(r["speed"] for r in table.collect()), rejects.count(), spark.read.parquet(f"{out}/topic").count()))
     # Of the first minute's copies the first by fetch time and path is written.
     assert results == [([5, 6, 8], 5, 7)] * 2
+
+
+def test_alerts_alternate_and_a_restart_repeats_none(spark, scratch):
+    # Made-up readings of one segment, one arrival each: minute of its update, speed, publish time in minutes.
+    readings = [(10, 5, 0), (9, 50, 1), (10, 5, 2), (15, 6, 3), (16, -1, 10), (17, 3, -60), (18, 0, 11), (19, 9, 12)]
+    rows = []
+    for i, (minute, speed, published) in enumerate(readings):
+        text = HEADER + "\n" + line(speed=f'"{speed}"', last_update=f'"2018-04-14 00:{minute:02d}:00.0"')
+        rows.append((str(i), T0 + timedelta(minutes=published), text, T0 + timedelta(hours=1, seconds=i)))
+    df = spark.createDataFrame(rows, "message_id string, publish_ts timestamp, payload string, arrival_ts timestamp")
+    for part in (df.where("message_id < 3"), df.where("message_id >= 3")):
+        topic = recorded.replay(part, f"{scratch}/topic")
+        live.start_congestion_alerts(spark, topic, f"{scratch}/alerts", f"{scratch}/ckpt", AS_OF, max_files_per_trigger=1).awaitTermination()
+    events = sorted((r["last_update"].minute, r["event"], r["speed"]) for r in spark.read.parquet(f"{scratch}/alerts").collect())
+    # The delayed, repeated and too late readings change nothing.
+    assert events == [(10, "raised", 5), (16, "cleared", -1), (18, "raised", 0)]
