@@ -96,7 +96,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
     labels = read_table(spark, tables_dir, "labels").where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = learned(docs.where(~held_out).join(labels, "doc_id"))
+    model = learned(docs.where(~held_out), labels)
     d = docs.select("doc_id", held_out.alias("held_out"), toxicity(F.col("text"), model).alias("score"))
     return d.select("*", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 

@@ -107,15 +107,18 @@ class Scorer(dict):
         return float(1 / (1 + np.exp(-np.clip(odds, -500, 500))))
 
 
-def learned(labelled: DataFrame) -> SubwordModel:
-    """Train on ``text`` and ``toxic`` of at most ``SAMPLE`` distinct texts of each label, chosen by hash."""
-    texts = labelled.select(F.coalesce("text", F.lit("")).alias("text"), "toxic").withColumn("hash", F.xxhash64("text"))
-    rows = []
-    for label in (0, 1):
-        some = texts.where(F.col("toxic") == label)
-        # Copies are dropped by hash first, so that only the chosen texts are shuffled.
-        lowest = some.select("hash").distinct().orderBy("hash").limit(SAMPLE)
-        rows += some.join(F.broadcast(lowest), "hash", "left_semi").distinct().orderBy("hash", "text").limit(SAMPLE).collect()
+def learned(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id") -> SubwordModel:
+    """Train on at most ``SAMPLE`` distinct texts of each label, chosen by hash.
+
+    ``docs`` has ``id_col`` and ``text``, ``labels`` has ``id_col`` and ``toxic``.
+    Texts are chosen by their hashes alone; only the chosen ones are moved.
+    """
+    hashed = docs.select(id_col, F.coalesce("text", F.lit("")).alias("text")).withColumn("hash", F.xxhash64("text"))
+    first = hashed.select(id_col, "hash").join(labels.select(id_col, "toxic"), id_col).groupBy("toxic", "hash").agg(F.min(id_col).alias(id_col))
+    lowest = lambda label: first.where(F.col("toxic") == label).orderBy("hash").limit(SAMPLE)
+    # At most SAMPLE rows of each label, so any executor can hold them.
+    chosen = F.broadcast(lowest(0).unionByName(lowest(1)))
+    rows = hashed.join(chosen, [id_col, "hash"]).groupBy("toxic", "hash").agg(F.min("text").alias("text")).orderBy("toxic", "hash").collect()
     return SubwordModel().train([r["text"] for r in rows], [r["toxic"] for r in rows])
 
 

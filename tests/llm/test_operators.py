@@ -205,5 +205,6 @@ def test_training_texts_are_distinct(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "SAMPLE", 20)
     monkeypatch.setattr(toxicity.SubwordModel, "train", lambda self, texts, labels: (texts, labels))
     rows = [(f"text {i}", i % 2) for i in range(40) for _ in range(1 + 50 * (i < 10))] + [(None, 0), ("", 0)]
-    texts, labels = toxicity.learned(spark.createDataFrame(rows, "text string, toxic int"))
+    labelled = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id int, text string, toxic int")
+    texts, labels = toxicity.learned(labelled.drop("toxic"), labelled.drop("text"))
     assert len(set(texts)) == len(texts) == 40 and sum(labels) == 20
