@@ -444,3 +444,60 @@ def start_congestion_alerts(
             .trigger(**(trigger or {"availableNow": True}))
             .start()
         )
+
+
+PANE_KEY = ["window_start", "pane", *W.READING_KEY]
+
+
+def start_pane_stream(
+    spark: SparkSession,
+    topic: str,
+    table: str,
+    checkpoint: str,
+    as_of=REPORT_AS_OF,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+    kafka_servers: str | None = None,
+    lateness_seconds: int = 300,
+) -> StreamingQuery:
+    """Write each reading once per window and pane, so late copies are written again.
+
+    A message's own arrival time decides its pane (see
+    :func:`roadspeed.operators.windows.with_panes`), not what else has arrived, so it
+    doesn't matter how the stream is cut into micro-batches. The keys written so far
+    are carried from batch to batch in two versions, as long as their window still
+    takes messages. Each batch writes to a folder of its own and can be run again.
+    """
+    messages = read_messages(spark, topic, max_files_per_trigger, kafka_servers)
+    ok = line_fates(messages, as_of).where(F.col("status") == feed.OK)
+    paned = W.with_panes(W.assign_windows(ok, "publish_ts"), lateness_seconds)
+    rows = paned.withColumn("pane", F.coalesce(F.unix_micros("pane_arrival"), F.lit(-1)))
+    state = f"{checkpoint}/written_keys"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark_, out = batch.sparkSession, _batch_dir(table, batch_id)
+        first = W.distinct_by(batch, PANE_KEY, ["arrival_ts", "message_id", "line_no"])
+        known = spark_.read.parquet(_version_dir(state, batch_id - 1)) if batch_id > 0 else None
+        if known is not None:
+            first = first.join(known, PANE_KEY, "left_anti")
+        first.select("pane_arrival", *PANE_KEY, "window_end", "arrival_ts", F.struct(*S.segment_columns()[:-1]).alias("row")).write.mode("overwrite").parquet(out)
+        written = spark_.read.parquet(out)
+        keys = written.select(*PANE_KEY, "window_end")
+        keys = keys if known is None else keys.unionByName(known)
+        latest = written.agg(F.max("arrival_ts")).first()[0]
+        if latest is not None:
+            keys = keys.where(F.unix_micros("window_end") + lateness_seconds * 1_000_000 > F.unix_micros(F.lit(latest)))
+        keys.write.mode("overwrite").parquet(_version_dir(state, batch_id))
+
+    return (
+        rows.writeStream.outputMode("append")
+        .foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+
+
+def pane_table(spark: SparkSession, table: str) -> DataFrame:
+    """The rows that :func:`start_pane_stream` has written, with their window and pane."""
+    return spark.read.parquet(table).select("window_start", "pane_arrival", "row.*")

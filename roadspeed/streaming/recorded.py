@@ -138,3 +138,11 @@ def stream_congestion_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     topic = replay(_recording(spark, tables_dir), f"{out}/topic")
     live.start_congestion_alerts(spark, topic, f"{out}/alerts", f"{out}/checkpoint", max_files_per_trigger=1).awaitTermination()
     return spark.read.parquet(f"{out}/alerts").drop("batch")
+
+
+def live_late_panes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The recording written pane by pane as it plays: late copies of a reading appear again."""
+    out = run_dir(spark, "stream_panes")
+    topic = replay(_recording(spark, tables_dir), f"{out}/topic")
+    live.start_pane_stream(spark, topic, f"{out}/panes", f"{out}/checkpoint", max_files_per_trigger=10).awaitTermination()
+    return live.pane_table(spark, f"{out}/panes")

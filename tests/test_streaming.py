@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadspeed.plans import snapshots
+from roadspeed.plans.duckdb_sql import PANE_ROWS_SQL
 from roadspeed.sinks.dated_files import land_downloads
 from roadspeed.streaming import duckdb_sql, live, recorded
 
@@ -182,6 +183,7 @@ def test_snapshot_table_of_several_parts_is_published(spark, tiny, scratch):
     (recorded.stream_segment_status, duckdb_sql.STREAM_STATUS_SQL),
     (recorded.stream_late_messages, duckdb_sql.LATE_MESSAGES_SQL),
     (recorded.stream_congestion_alerts, duckdb_sql.STREAM_ALERTS_SQL),
+    (recorded.live_late_panes, PANE_ROWS_SQL),
 ])
 def test_recordings_match_duckdb(spark, tiny, query, sql):
     assert diff(query(spark, tiny), tiny, sql, ignore=("processingTime",))[:2] == (0, 0)
@@ -222,3 +224,17 @@ def test_alerts_alternate_and_a_restart_repeats_none(spark, scratch):
     events = sorted((r["last_update"].minute, r["event"], r["speed"]) for r in spark.read.parquet(f"{scratch}/alerts").collect())
     # The delayed, repeated and too late readings change nothing.
     assert events == [(10, "raised", 5), (16, "cleared", -1), (18, "raised", 0)]
+
+
+@pytest.mark.parametrize("cuts", [[8], [1, 3, 4, 6, 8]])
+def test_panes_do_not_depend_on_batches(spark, scratch, cuts):
+    # Made-up copies of one reading, published in the first minute: seconds of arrival. Two arrive together.
+    arrivals = [5, 50, 60, 90, 90, 359, 360, 400]
+    text = lambda i: HEADER + "\n" + line(speed=f'"{i}"')
+    rows = [(str(i), T0 + timedelta(seconds=1), text(i), T0 + timedelta(seconds=a)) for i, a in enumerate(arrivals)]
+    df = spark.createDataFrame(rows, "message_id string, publish_ts timestamp, payload string, arrival_ts timestamp")
+    for low, high in zip([0, *cuts], cuts):
+        topic = recorded.replay(df.where((F.col("message_id") >= low) & (F.col("message_id") < high)), f"{scratch}/topic")
+        live.start_pane_stream(spark, topic, f"{scratch}/panes", f"{scratch}/ckpt", AS_OF, max_files_per_trigger=2).awaitTermination()
+    found = live.pane_table(spark, f"{scratch}/panes").select("speed", F.unix_seconds("pane_arrival") - int(T0.timestamp())).collect()
+    assert sorted(tuple(r) for r in found) == [(0, None), (2, 60), (3, 90), (5, 359)]
