@@ -284,7 +284,7 @@ def merge_history(history: DataFrame, distinct_readings: DataFrame) -> DataFrame
     """Merge later readings into a history table, closing its open versions.
 
     Readings up to the last one that a segment's history holds are left out, so
-    merging the same readings again changes nothing.
+    merging the same readings again changes nothing. :func:`merge_readings` also takes late ones.
 
     When a segment's first new version carries the same attributes as its open
     version, the open version simply grows; otherwise the open version is
@@ -294,7 +294,8 @@ def merge_history(history: DataFrame, distinct_readings: DataFrame) -> DataFrame
     merged = history.where(F.col("valid_to").isNull()).select("segment_id", "last_reading")
     later = distinct_readings.join(merged, "segment_id", "left").where("last_reading is null or last_update > last_reading")
     # The versions feed three branches below; compute them once.
-    versions = attribute_versions(later.drop("last_reading")).checkpoint()
+    # Without the hint they would stay dealt by segment, a busy one's all in one task.
+    versions = attribute_versions(later.drop("last_reading").hint("rebalance")).checkpoint()
     closed = history.where(F.col("valid_to").isNotNull())
     open_ = history.where(F.col("valid_to").isNull())
     first = W.distinct_by(versions, ["segment_id"], ["valid_from"])
@@ -320,6 +321,21 @@ def merge_history(history: DataFrame, distinct_readings: DataFrame) -> DataFrame
     return closed.select(*STORED_HISTORY_COLUMNS).unionByName(updated.drop("_absorbed")).unionByName(rest.select(*STORED_HISTORY_COLUMNS))
 
 
+def merge_readings(history: DataFrame, earlier: DataFrame, distinct_readings: DataFrame) -> DataFrame:
+    """Merge readings into a history table, late ones too.
+
+    ``earlier`` holds the readings that the history was made from. A segment with a
+    new reading before its last one gets its versions made anew from all its
+    readings; the others only grow at the end. Readings held already change nothing.
+    """
+    new = distinct_readings.join(earlier.select(*W.READING_KEY), W.READING_KEY, "left_anti")
+    last = history.where("valid_to is null").select("segment_id", "last_reading")
+    late = new.join(last, "segment_id").where("last_update < last_reading").select("segment_id").distinct().checkpoint()
+    again = earlier.unionByName(new).join(late, "segment_id", "left_semi").hint("rebalance")
+    on_time = [df.join(late, "segment_id", "left_anti") for df in (history, new)]
+    return merge_history(*on_time).unionByName(attribute_versions(again))
+
+
 def segment_attribute_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Slowly changing history of each segment's descriptive attributes.
 
@@ -328,8 +344,9 @@ def segment_attribute_history(spark: SparkSession, tables_dir: str) -> DataFrame
     d = _distinct(spark, tables_dir).select("segment_id", "last_update", *ATTRIBUTES).checkpoint()
     latest_day = F.lit(d.agg(F.to_date(F.max("last_update"))).first()[0]).cast("date")
     out = run_dir(spark, "attribute_history")
-    attribute_versions(d.where(F.to_date("last_update") < latest_day)).write.parquet(f"{out}/before")
-    history = merge_history(spark.read.parquet(f"{out}/before"), d.where(F.to_date("last_update") >= latest_day))
+    earlier = d.where(F.to_date("last_update") < latest_day)
+    attribute_versions(earlier).write.parquet(f"{out}/before")
+    history = merge_readings(spark.read.parquet(f"{out}/before"), earlier, d.where(F.to_date("last_update") >= latest_day))
     history.write.parquet(f"{out}/history")
     return spark.read.parquet(f"{out}/history").select(*HISTORY_COLUMNS)
 

@@ -102,3 +102,17 @@ def test_history_merge_equals_one_pass(spark, small):
     merged = merged.select(*reports.HISTORY_COLUMNS)
     whole = reports.attribute_versions(d).select(*reports.HISTORY_COLUMNS)
     assert normalized(merged.collect()) == normalized(whole.collect())
+
+
+def test_late_readings_split_a_version(spark):
+    from datetime import datetime
+
+    # Made-up readings: segment 1 gets one between two others, on another street; 2 only a later one.
+    at = lambda minute: datetime(2026, 3, 2, 10, minute)
+    same = {a: "x" if a in ("direction", "from_street", "to_street", "street_heading") else 1.0 for a in reports.ATTRIBUTES}
+    schema = ", ".join(["segment_id int", "last_update timestamp_ntz", *[f"{a} {'string' if 'str' in a or a == 'direction' else 'double'}" for a in reports.ATTRIBUTES]])
+    readings = lambda rows: spark.createDataFrame([{"segment_id": i, "last_update": at(m), **same, "street": s} for i, m, s in rows], schema)
+    earlier, new = readings([(1, 0, "A"), (1, 20, "A"), (2, 0, "A")]), readings([(1, 10, "B"), (1, 20, "A"), (2, 30, "A")])
+    merged = reports.merge_readings(reports.attribute_versions(earlier), earlier, new)
+    found = sorted((r["segment_id"], r["valid_from"], r["valid_to"], r["street"], r["readings"]) for r in merged.collect())
+    assert found == [(1, at(0), at(10), "A", 1), (1, at(10), at(20), "B", 1), (1, at(20), None, "A", 1), (2, at(0), None, "A", 2)]
