@@ -49,14 +49,28 @@ def counter(suffix: str, content: bytes) -> Callable[[str], int]:
 
         pieces = sentencepiece.SentencePieceProcessor(model_proto=content)
         return lambda text: len(pieces.encode(text, num_threads=1))
-    from tokenizers import Tokenizer
-
-    if fast := _byte_level(json.loads(content)):
-        return fast
-    tokenizer = Tokenizer.from_str(content.decode())
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return lambda text: len(tokenizer.encode(text, add_special_tokens=False))
+
+    @lru_cache(maxsize=1)
+    def tokenizer():
+        from tokenizers import Tokenizer
+
+        t = Tokenizer.from_str(content.decode())
+        t.no_truncation()
+        t.no_padding()
+        return t
+
+    fast = _byte_level(json.loads(content))
+
+    def count(text: str) -> int:
+        if fast:
+            try:
+                return fast(text)
+            except ValueError:
+                # Its pattern matcher gives up on very long runs of white space.
+                pass
+        return len(tokenizer().encode(text, add_special_tokens=False))
+
+    return count
 
 
 def token_counts(docs: DataFrame, tokenizer_path: str, cache_dir: str, text_col: str = "text") -> DataFrame:

@@ -208,3 +208,12 @@ def test_training_texts_are_distinct(spark, monkeypatch):
     labelled = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id int, text string, toxic int")
     texts, labels = toxicity.learned(labelled.drop("toxic"), labelled.drop("text"))
     assert len(set(texts)) == len(texts) == 40 and sum(labels) == 20
+
+
+@pytest.mark.parametrize("text", [" " * 1_000_000, "a" + "\n" * 1_000_000 + "b"])
+def test_counts_very_long_white_space_like_the_library(text):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, "rb") as file:
+        assert token_counts.counter(".json", file.read())(text) == len(Tokenizer.from_file(path).encode(text, add_special_tokens=False))
