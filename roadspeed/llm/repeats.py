@@ -184,7 +184,8 @@ def without_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", t
     anchors = found.groupBy("anchor").agg(F.min("document").alias("earliest"), F.max("document").alias("latest")).where("earliest < latest")
     # Exact copies of a text have the same stretches: the earliest copy stands for all.
     folder = run_dir(spark, "repeats")
-    repeated = found.join(anchors.select("anchor").hint("rebalance"), "anchor")
+    # The hint after the join keeps the grouping from relying on how the join dealt its rows, which would stop a common anchor from being split.
+    repeated = found.join(anchors.select("anchor").hint("rebalance"), "anchor").hint("rebalance")
     repeated.groupBy(*TEXT, "anchor", "stretch", "start", "n_words").agg(F.min("document").alias("document")).write.parquet(folder)
     stretches = spark.read.parquet(folder)
 
