@@ -26,24 +26,46 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return judged(texts, vote_model(texts)).where("kept").select(*COLUMNS)
 
 
+def with_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``doc_id`` for each text, and the given id as ``own_id``.
+
+    An id that only one row has stays. Rows without an id or with a repeated one
+    get a hash of their id and text instead, so different texts are judged
+    apart, and only equal rows share a key.
+    """
+    folder = run_dir(docs.sparkSession, "repeated_ids")
+    docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("repeated")).write.parquet(folder)
+    repeated = docs.sparkSession.read.parquet(folder)
+    keyed = docs.select(*COLUMNS).join(repeated, F.col("doc_id") == F.col("repeated"), "left")
+    # Without the sign bit, so that most given ids are smaller and their rows count as the earlier ones.
+    hashed = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1)
+    key = F.when(F.col("doc_id").isNull() | F.col("repeated").isNotNull(), hashed).otherwise(F.col("doc_id"))
+    return keyed.withColumn("own_id", F.col("doc_id")).withColumn("doc_id", key).select(*COLUMNS, "own_id")
+
+
+def with_own_ids(keyed: DataFrame) -> DataFrame:
+    return keyed.withColumn("doc_id", F.col("own_id")).select(*COLUMNS)
+
+
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each near-duplicate group, once; documents without an id all stay."""
-    firsts = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    same_id = docs.where("doc_id is not null").join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return same_id.select(*COLUMNS).unionByName(docs.where("doc_id is null").select(*COLUMNS))
+    """Keep the first document of each near-duplicate group, once."""
+    keyed = with_keys(docs)
+    firsts = near_duplicates(keyed).where("doc_id = component_id").select("doc_id").distinct()
+    return with_own_ids(keyed.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out 50-word passages that earlier documents hold; texts without any stay as they are."""
     text = F.when(F.col("deduplicated.n_removed") > 0, F.col("deduplicated.text")).otherwise(F.col("text"))
-    d = without_repeats(docs.select(*COLUMNS)).withColumn("text", text)
-    return d.withColumn("n_chars", F.char_length("text").cast("long")).select(*COLUMNS)
+    d = without_repeats(with_keys(docs)).withColumn("text", text)
+    return with_own_ids(d.withColumn("n_chars", F.char_length("text").cast("long")))
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item."""
-    found = contained_items(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*COLUMNS)
+    keyed = with_keys(docs)
+    found = contained_items(keyed, read_table(spark, sf_dir, "benchmark"))
+    return with_own_ids(keyed.join(found.select("doc_id").distinct(), "doc_id", "left_anti"))
 
 
 def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
