@@ -14,7 +14,7 @@ hot segment before they cross the network.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from roadspeed.functions import format_time, is_unused
@@ -102,6 +102,8 @@ def segment_rows(messages: DataFrame, as_of=REPORT_AS_OF, processing_time=None,
 # Status of a line that became a reading the job keeps, or one it drops as stale.
 OK = "ok"
 STALE = "stale"
+# What becomes of a line with any other status.
+REFUSED = "refused"
 
 
 def line_status(
@@ -143,9 +145,9 @@ def run_segment_job(
     size: str = W.WINDOW,
     on_invalid: str = "quarantine",
     schema=SEGMENT_SCHEMA,
-) -> None:
+) -> dict[str, int]:
     """Run the batch job over snapshot messages; see :func:`run_job_on_lines`."""
-    run_job_on_lines(L.data_lines(messages), table, rejects, as_of, processing_time, size, on_invalid, schema)
+    return run_job_on_lines(L.data_lines(messages), table, rejects, as_of, processing_time, size, on_invalid, schema)
 
 
 def kept_readings(status: DataFrame, size: str = W.WINDOW) -> DataFrame:
@@ -154,6 +156,24 @@ def kept_readings(status: DataFrame, size: str = W.WINDOW) -> DataFrame:
     return W.dedup_segments(W.assign_windows(ok, "publish_ts", size))
 
 
+def stage_lines(status: DataFrame, folder: str) -> tuple[DataFrame, dict[str, int]]:
+    """Write the lines of :func:`status_of_lines` to ``folder``, split by ``outcome``.
+
+    The outcome is ``ok`` or ``refused``; stale readings are only counted.
+    Returns the stored lines, which later steps read without parsing anything
+    again, and the number of lines of each outcome, counted as they are written.
+    Kept readings are stored without their text.
+    """
+    outcome = F.when(F.col("status").isin(OK, STALE), F.col("status")).otherwise(REFUSED)
+    counts = Observation()
+    numbers = [F.count_if(F.col("outcome") == o).alias(o) for o in (OK, STALE, REFUSED)]
+    counted = status.withColumn("outcome", outcome).observe(counts, *numbers)
+    text = F.when(F.col("outcome") == REFUSED, F.col("line"))
+    staged = counted.where(F.col("outcome") != STALE).withColumn("line", text)
+    staged.write.partitionBy("outcome").parquet(folder)
+    return status.sparkSession.read.schema(staged.schema).parquet(folder), counts.get
+
+
 def run_job_on_lines(
     data_lines: DataFrame,
     table: str,
@@ -163,12 +183,15 @@ def run_job_on_lines(
     size: str = W.WINDOW,
     on_invalid: str = "quarantine",
     schema=SEGMENT_SCHEMA,
-) -> None:
+) -> dict[str, int]:
     """Run the batch job: quarantine rejects, then create-if-missing and append.
 
     ``data_lines`` carries ``message_id, publish_ts, line_no, line`` with the
-    headers already dropped. Two passes over the input, both narrow until the
-    dedup: the first writes the reject table, the second the segment rows.
+    headers already dropped. The input is parsed once, in a narrow pass that
+    stages typed readings and refused lines apart; the reject table and the
+    segment rows are written from there. Returns the number of ``ok``, ``stale``
+    and ``refused`` lines.
+
     REQUIRED columns are checked per reading before the dedup shuffle, so a
     refused reading goes to the reject table with the parse failures, and the
     write itself only guards. With ``on_invalid="error"`` a sentinel reading
@@ -181,10 +204,18 @@ def run_job_on_lines(
         status = status.where(F.when(sentinel, F.raise_error(F.lit("sentinel reading in the feed"))).isNull())
     elif on_invalid != "quarantine":
         raise ValueError("on_invalid must be 'quarantine' or 'error'")
-    refused = status.where(~F.col("status").isin(OK, STALE))
-    refused.select(*MESSAGE_COLUMNS, "line", F.col("status").alias("reason")).write.mode("append").parquet(rejects)
-    rows = S.to_segment_table(kept_readings(status, size), processing_time)
-    append_table(rows, table, schema, on_invalid="error")
+    spark = status.sparkSession
+    folder = run_dir(spark, "staged_lines")
+    try:
+        staged, counts = stage_lines(status, folder)
+        refused = staged.where(F.col("outcome") == REFUSED)
+        refused.select(*MESSAGE_COLUMNS, "line", F.col("status").alias("reason")).write.mode("append").parquet(rejects)
+        rows = S.to_segment_table(kept_readings(staged.where(F.col("outcome") == OK), size), processing_time)
+        append_table(rows, table, schema, on_invalid="error")
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    return counts
 
 
 # --- runners over stored tables ---------------------------------------------
