@@ -1,8 +1,9 @@
 """The live jobs over a stored recording of the feed.
 
 A recording holds every delivered message with its arrival time. It is replayed
-onto a topic folder with one file per arrival time, dated with that time, so a
-stream that takes one file per micro-batch meets the messages as they came in.
+onto a topic folder with one file for each hour of arrivals, dated with that hour,
+so a stream takes them in the order in which the messages came in. The live jobs
+judge a message by the arrival time it carries, so a micro-batch may hold many files.
 Spark writes the files; only their names pass through the driver.
 """
 
@@ -19,13 +20,19 @@ from roadspeed.streaming import live
 END_OF_RECORDING = "end-of-recording"
 MESSAGE_COLUMNS = ["message_id", "publish_ts", "payload", "arrival_ts"]
 
+HOUR = 3_600_000_000  # microseconds
+# Files a live job takes in one micro-batch. It bounds the work of a batch and changes no result.
+FILES_AT_ONCE = 100
 
-def replay(messages: DataFrame, topic: str) -> str:
+
+def replay(messages: DataFrame, topic: str, span: int = 1) -> str:
     """Land messages under ``topic`` in arrival order; returns the path to read the topic by.
 
-    Calling it again with later messages continues the topic.
+    A file holds the arrivals of ``span`` microseconds, by default those of one
+    arrival time. Calling it again with later messages continues the topic.
     """
-    arrivals = messages.select(*MESSAGE_COLUMNS, F.unix_micros("arrival_ts").alias("arrival"))
+    arrival = F.unix_micros("arrival_ts")
+    arrivals = messages.select(*MESSAGE_COLUMNS, (arrival - F.pmod(arrival, F.lit(span))).alias("arrival"))
     arrivals.repartition("arrival").write.mode("append").partitionBy("arrival").parquet(topic)
     date_files(messages.sparkSession, f"{topic}/arrival=*/*.parquet", "arrival")
     return f"{topic}/arrival=*"
@@ -143,6 +150,6 @@ def stream_congestion_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def live_late_panes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The recording written pane by pane as it plays: late copies of a reading appear again."""
     out = run_dir(spark, "stream_panes")
-    topic = replay(_recording(spark, tables_dir), f"{out}/topic")
-    live.start_pane_stream(spark, topic, f"{out}/panes", f"{out}/checkpoint", max_files_per_trigger=10).awaitTermination()
+    topic = replay(_recording(spark, tables_dir), f"{out}/topic", HOUR)
+    live.start_pane_stream(spark, topic, f"{out}/panes", f"{out}/checkpoint", max_files_per_trigger=FILES_AT_ONCE).awaitTermination()
     return live.pane_table(spark, f"{out}/panes")

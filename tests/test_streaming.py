@@ -238,3 +238,14 @@ def test_panes_do_not_depend_on_batches(spark, scratch, cuts):
         live.start_pane_stream(spark, topic, f"{scratch}/panes", f"{scratch}/ckpt", AS_OF, max_files_per_trigger=2).awaitTermination()
     found = live.pane_table(spark, f"{scratch}/panes").select("speed", F.unix_seconds("pane_arrival") - int(T0.timestamp())).collect()
     assert sorted(tuple(r) for r in found) == [(0, None), (2, 60), (3, 90), (5, 359)]
+
+
+def test_panes_of_a_busy_hour_are_written_in_one_go(spark, scratch):
+    # Made-up messages, 25 arrivals within an hour and one in the next.
+    text = HEADER + "\n" + line()
+    rows = [(str(i), T0 + timedelta(minutes=2 * i), text, T0 + timedelta(minutes=2 * i, seconds=5)) for i in [*range(25), 31]]
+    df = spark.createDataFrame(rows, "message_id string, publish_ts timestamp, payload string, arrival_ts timestamp")
+    df.write.parquet(f"{scratch}/feed_messages.parquet")
+    found = recorded.live_late_panes(spark, scratch)
+    assert found.count() == 26
+    assert len({os.path.dirname(file) for file in found.inputFiles()}) == 1
