@@ -57,7 +57,7 @@ def _closed(messages: DataFrame) -> DataFrame:
     return messages.unionByName(closing_message(messages))
 
 
-def run_live_job(spark: SparkSession, topic: str, out: str, files_at_once: int | None = 1) -> None:
+def run_live_job(spark: SparkSession, topic: str, out: str, files_at_once: int | None = FILES_AT_ONCE) -> None:
     """The table stream and, beside it, the quarantine of rejected lines."""
     rejects = live.start_reject_stream(spark, topic, f"{out}/rejects", f"{out}/rejects_checkpoint")
     table = live.start_segment_stream(spark, topic, f"{out}/segment_readings", f"{out}/checkpoint", max_files_per_trigger=files_at_once)
@@ -68,8 +68,8 @@ def run_live_job(spark: SparkSession, topic: str, out: str, files_at_once: int |
 def segment_stream_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The live job over the whole recording: the rows of the segment table."""
     out = run_dir(spark, "stream")
-    run_live_job(spark, replay(_closed(_recording(spark, tables_dir)), f"{out}/topic"), out)
-    return spark.read.parquet(f"{out}/segment_readings")
+    run_live_job(spark, replay(_closed(_recording(spark, tables_dir)), f"{out}/topic", HOUR), out)
+    return spark.read.parquet(f"{out}/segment_readings").drop("batch")
 
 
 def resume_segment_stream(spark: SparkSession, tables_dir: str, stop_at: str = "2026-03-05 12:00:00+00:00") -> DataFrame:
@@ -79,13 +79,13 @@ def resume_segment_stream(spark: SparkSession, tables_dir: str, stop_at: str = "
     for part in (messages.where(before), messages.where(~before)):
         if not part.isEmpty():
             run_live_job(spark, replay(part, f"{out}/topic"), out)
-    return spark.read.parquet(f"{out}/segment_readings")
+    return spark.read.parquet(f"{out}/segment_readings").drop("batch")
 
 
 def stream_parse_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line of the recording that the live job quarantines, with the reason."""
     out = run_dir(spark, "stream_rejects")
-    topic = replay(_recording(spark, tables_dir), f"{out}/topic")
+    topic = replay(_recording(spark, tables_dir), f"{out}/topic", HOUR)
     live.start_reject_stream(spark, topic, f"{out}/rejects", f"{out}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{out}/rejects")
 
@@ -136,7 +136,7 @@ def landed_files_to_live_table(spark: SparkSession, tables_dir: str) -> DataFram
     files = read_table(spark, tables_dir, SNAPSHOT_FILES).select("path", "fetched_ts", "content")
     land_downloads(files.unionByName(closing_download(files)), f"{out}/landed")
     run_live_chain(spark, f"{out}/landed", out)
-    return spark.read.parquet(f"{out}/segment_readings")
+    return spark.read.parquet(f"{out}/segment_readings").drop("batch")
 
 
 def stream_congestion_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:

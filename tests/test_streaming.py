@@ -249,3 +249,15 @@ def test_panes_of_a_busy_hour_are_written_in_one_go(spark, scratch):
     found = recorded.live_late_panes(spark, scratch)
     assert found.count() == 26
     assert len({os.path.dirname(file) for file in found.inputFiles()}) == 1
+
+
+def land_all(scratch):
+    """The made-up arrivals and a closing message, for streams that take them in one micro-batch."""
+    heartbeat(f"{scratch}/topic", land(f"{scratch}/topic", BATCHES))
+    return f"{scratch}/topic", f"{scratch}/out", f"{scratch}/ckpt", AS_OF
+
+
+def test_table_of_a_backlog_taken_at_once(spark, scratch):
+    topic, _, checkpoint, as_of = land_all(scratch)
+    live.start_segment_stream(spark, topic, f"{scratch}/table", checkpoint, as_of).awaitTermination()
+    assert written_letters(spark, scratch) == EXPECTED
