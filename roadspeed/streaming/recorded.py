@@ -78,7 +78,7 @@ def resume_segment_stream(spark: SparkSession, tables_dir: str, stop_at: str = "
     before = F.col("arrival_ts") < F.lit(stop_at).cast("timestamp")
     for part in (messages.where(before), messages.where(~before)):
         if not part.isEmpty():
-            run_live_job(spark, replay(part, f"{out}/topic"), out)
+            run_live_job(spark, replay(part, f"{out}/topic", HOUR), out)
     return spark.read.parquet(f"{out}/segment_readings").drop("batch")
 
 

@@ -261,3 +261,13 @@ def test_table_of_a_backlog_taken_at_once(spark, scratch):
     topic, _, checkpoint, as_of = land_all(scratch)
     live.start_segment_stream(spark, topic, f"{scratch}/table", checkpoint, as_of).awaitTermination()
     assert written_letters(spark, scratch) == EXPECTED
+
+
+@pytest.mark.parametrize("stop", [2, 7])
+def test_restart_amid_large_batches_matches_one_run(spark, scratch, stop):
+    start = lambda: live.start_segment_stream(spark, f"{scratch}/topic", f"{scratch}/table", f"{scratch}/ckpt", AS_OF, max_files_per_trigger=4)
+    n = land(f"{scratch}/topic", BATCHES[:stop])
+    start().awaitTermination()
+    heartbeat(f"{scratch}/topic", land(f"{scratch}/topic", BATCHES[stop:], start=n))
+    start().awaitTermination()
+    assert written_letters(spark, scratch) == EXPECTED
