@@ -142,8 +142,8 @@ def landed_files_to_live_table(spark: SparkSession, tables_dir: str) -> DataFram
 def stream_congestion_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every alert raised and cleared while the recording plays."""
     out = run_dir(spark, "stream_alerts")
-    topic = replay(_recording(spark, tables_dir), f"{out}/topic")
-    live.start_congestion_alerts(spark, topic, f"{out}/alerts", f"{out}/checkpoint", max_files_per_trigger=1).awaitTermination()
+    topic = replay(_recording(spark, tables_dir), f"{out}/topic", HOUR)
+    live.start_congestion_alerts(spark, topic, f"{out}/alerts", f"{out}/checkpoint", max_files_per_trigger=FILES_AT_ONCE).awaitTermination()
     return spark.read.parquet(f"{out}/alerts").drop("batch")
 
 

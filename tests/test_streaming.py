@@ -271,3 +271,13 @@ def test_restart_amid_large_batches_matches_one_run(spark, scratch, stop):
     heartbeat(f"{scratch}/topic", land(f"{scratch}/topic", BATCHES[stop:], start=n))
     start().awaitTermination()
     assert written_letters(spark, scratch) == EXPECTED
+
+
+def test_alerts_of_a_backlog_taken_at_once(spark, scratch):
+    # Made-up readings, all heavy; the last is published too late.
+    text = lambda i: HEADER + "\n" + line(segment_id=f'"{i}"', speed='"5"')
+    rows = [(str(i), T0 + timedelta(minutes=m), text(i), T0 + timedelta(hours=1, seconds=i)) for i, m in enumerate([0, 10, 1], start=1)]
+    df = spark.createDataFrame(rows, "message_id string, publish_ts timestamp, payload string, arrival_ts timestamp")
+    topic = recorded.replay(df, f"{scratch}/topic", recorded.HOUR)
+    live.start_congestion_alerts(spark, topic, f"{scratch}/out", f"{scratch}/ckpt", AS_OF).awaitTermination()
+    assert sorted(r["segment_id"] for r in spark.read.parquet(f"{scratch}/out").collect()) == [1, 2]
