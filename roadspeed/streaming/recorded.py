@@ -93,8 +93,8 @@ def stream_parse_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_congestion_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings per minute and traffic class, as each minute closes."""
     out = run_dir(spark, "stream_counts")
-    topic = replay(_closed(_recording(spark, tables_dir)), f"{out}/topic")
-    live.start_congestion_counts(spark, topic, f"{out}/counts", f"{out}/checkpoint", max_files_per_trigger=1).awaitTermination()
+    topic = replay(_closed(_recording(spark, tables_dir)), f"{out}/topic", HOUR)
+    live.start_congestion_counts(spark, topic, f"{out}/counts", f"{out}/checkpoint", max_files_per_trigger=FILES_AT_ONCE).awaitTermination()
     return spark.read.parquet(f"{out}/counts").drop("batch")
 
 

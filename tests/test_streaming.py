@@ -281,3 +281,8 @@ def test_alerts_of_a_backlog_taken_at_once(spark, scratch):
     topic = recorded.replay(df, f"{scratch}/topic", recorded.HOUR)
     live.start_congestion_alerts(spark, topic, f"{scratch}/out", f"{scratch}/ckpt", AS_OF).awaitTermination()
     assert sorted(r["segment_id"] for r in spark.read.parquet(f"{scratch}/out").collect()) == [1, 2]
+
+
+def test_counts_of_a_backlog_taken_at_once(spark, scratch):
+    live.start_congestion_counts(spark, *land_all(scratch)).awaitTermination()
+    assert spark.read.parquet(f"{scratch}/out").agg(F.sum("readings")).first()[0] == len(EXPECTED)
