@@ -109,8 +109,8 @@ def stream_segment_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages that came too late for the segment table, with the watermark that dropped them."""
     out = run_dir(spark, "stream_late")
-    topic = replay(_recording(spark, tables_dir), f"{out}/topic")
-    live.start_late_message_log(spark, topic, f"{out}/late", f"{out}/checkpoint", max_files_per_trigger=1).awaitTermination()
+    topic = replay(_recording(spark, tables_dir), f"{out}/topic", HOUR)
+    live.start_late_message_log(spark, topic, f"{out}/late", f"{out}/checkpoint", max_files_per_trigger=FILES_AT_ONCE).awaitTermination()
     return spark.read.parquet(f"{out}/late").drop("batch")
 
 

@@ -286,3 +286,8 @@ def test_alerts_of_a_backlog_taken_at_once(spark, scratch):
 def test_counts_of_a_backlog_taken_at_once(spark, scratch):
     live.start_congestion_counts(spark, *land_all(scratch)).awaitTermination()
     assert spark.read.parquet(f"{scratch}/out").agg(F.sum("readings")).first()[0] == len(EXPECTED)
+
+
+def test_late_log_of_a_backlog_taken_at_once(spark, scratch):
+    live.start_late_message_log(spark, *land_all(scratch)[:3]).awaitTermination()
+    assert [r["message_id"] for r in spark.read.parquet(f"{scratch}/out").collect()] == ["m8-0"]
