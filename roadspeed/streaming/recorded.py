@@ -101,8 +101,8 @@ def stream_congestion_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_segment_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each segment's current reading once the recording has played."""
     out = run_dir(spark, "stream_status")
-    topic = replay(_recording(spark, tables_dir), f"{out}/topic")
-    live.start_segment_status(spark, topic, f"{out}/status", f"{out}/checkpoint", max_files_per_trigger=1).awaitTermination()
+    topic = replay(_recording(spark, tables_dir), f"{out}/topic", HOUR)
+    live.start_segment_status(spark, topic, f"{out}/status", f"{out}/checkpoint", max_files_per_trigger=FILES_AT_ONCE).awaitTermination()
     return live.current_status(spark, f"{out}/status")
 
 

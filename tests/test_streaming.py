@@ -291,3 +291,8 @@ def test_counts_of_a_backlog_taken_at_once(spark, scratch):
 def test_late_log_of_a_backlog_taken_at_once(spark, scratch):
     live.start_late_message_log(spark, *land_all(scratch)[:3]).awaitTermination()
     assert [r["message_id"] for r in spark.read.parquet(f"{scratch}/out").collect()] == ["m8-0"]
+
+
+def test_status_of_a_backlog_taken_at_once(spark, scratch):
+    live.start_segment_status(spark, *land_all(scratch)).awaitTermination()
+    assert set(status_of(spark, f"{scratch}/out")) == {LETTERS[c] for c in EXPECTED}
