@@ -241,7 +241,10 @@ def whitened(df: DataFrame, components: int = 4, vector_col: str = "embedding",
         x = _matrix(column, size)
         apart = x * n - sums
         fits = (x.astype(float) * n - sums) ** 2 @ np.ones(size) < 2.0**63
-        projected = (x - sums / n) @ basis
+        # Added up entry by entry: a matrix product may round equal vectors differently by their place in the batch.
+        projected = np.zeros((len(x), basis.shape[1]))
+        for entries, weights in zip((x - sums / n).T, basis):
+            projected += np.outer(entries, weights)
         lists = pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1) * basis.shape[1], pa.int32()), pa.array(projected.ravel()))
         return pa.StructArray.from_arrays([pa.array((apart**2).sum(axis=1), mask=~fits), lists], fields=list(kind))
 
