@@ -1,5 +1,6 @@
 """The corpus queries on small made-up tables, against plain Python."""
 
+import os
 import random
 import re
 from collections import Counter
@@ -51,3 +52,18 @@ def test_licence_phrases(spark, documents, tables):
     rows = queries.document_licences(spark, tables).collect()
     assert {r["doc_id"]: (r["n_words"], r["n_base"], r["base_labels"]) for r in rows} == {i: found(t or "") for i, t in documents.items()}
     assert all(set(r["base_labels"].split(",")) - {""} <= set(r["labels"].split(",")) and 0 <= r["score"] <= 1 for r in rows)
+
+
+def test_token_counts_leave_texts_where_they_are(spark, documents, tables, capsys):
+    tokenizers = pytest.importorskip("tokenizers")
+    library = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    d = queries.document_token_counts(spark, tables)
+    want = {i: (len((t or "").encode()), len(library.encode(t or "", add_special_tokens=False).ids)) for i, t in documents.items()}
+    assert {r["doc_id"]: (r["n_bytes"], r["n_tokens"]) for r in d.collect()} == want
+
+    # The join of documents and counts reads ids, sizes and digests, never a text or a row that holds one.
+    capsys.readouterr()
+    d.explain("formatted")
+    joined = re.search(r"Project\s+Output \[4\].*\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)[1]
+    names = {c.removeprefix("_extract_") for c in re.findall(r"(\w+)#\d+", joined)}
+    assert names == {"doc_id", "n_bytes", "content", "n_tokens"}
